@@ -90,23 +90,25 @@ def broken_rule_names(table: str) -> Column:
     return F.filter(F.array(*tagged), lambda x: x.isNotNull())
 
 
-def collapse_copies(df: DataFrame, table: str) -> DataFrame:
-    """One row per id.  Copies are identical, so any copy is the row.
+def collapse_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per id, keeping ``columns`` (default: all).
 
-    Implemented as an aggregate, so copies are merged map-side before the
-    shuffle: a group of copies, however large, never lands whole in one task.
+    Copies of a row are identical, so collapsing them is a ``distinct`` over the
+    kept columns (which include the id).  It runs as a hash aggregate that
+    merges copies map-side before the shuffle, so a group of copies, however
+    large, never lands whole in one task, and columns not kept are never read.
     """
-    return df.dropDuplicates([LOG_IDS[table]])
+    return (df.select(*columns) if columns else df).distinct()
 
 
-def rule_admitted(df: DataFrame, table: str) -> DataFrame:
-    """Rows that pass their log's row rules, one per id (the shift check is separate)."""
-    return collapse_copies(df.filter(passes_rules(table)), table)
+def rule_admitted(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Rows passing their log's row rules, one per id (the shift reference is checked separately)."""
+    return collapse_copies(df.filter(passes_rules(table)), columns)
 
 
-def admitted_shifts(shift_log: DataFrame) -> DataFrame:
+def admitted_shifts(shift_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Admitted shifts: every shift row rule holds, copies collapsed."""
-    return rule_admitted(shift_log, "shift_log")
+    return rule_admitted(shift_log, "shift_log", columns)
 
 
 def of_admitted_shifts(children: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -117,9 +119,10 @@ def of_admitted_shifts(children: DataFrame, shifts: DataFrame) -> DataFrame:
 def admit(staging: Staging) -> Staging:
     """Admitted staging: the four logs after copies, row rules and the shift reference."""
     shifts = admitted_shifts(staging.shift_log)
+    ids = shifts.select("shift_log_id")
     out = {"shift_log": shifts}
     for name in ("downtime_events", "production_log", "quality_log"):
-        out[name] = of_admitted_shifts(rule_admitted(staging.get(name), name), shifts)
+        out[name] = of_admitted_shifts(rule_admitted(staging.get(name), name), ids)
     return Staging(**out)
 
 
@@ -128,10 +131,10 @@ def refused_rows(staging: Staging, table: str) -> DataFrame:
 
     Children whose shift is not admitted carry ``missing_shift``.
     """
-    df = collapse_copies(staging.get(table), table)
+    df = collapse_copies(staging.get(table))
     tagged = df.withColumn("broken_rules", broken_rule_names(table))
     if table != "shift_log":
-        shifts = admitted_shifts(staging.shift_log).select(
+        shifts = admitted_shifts(staging.shift_log, ["shift_log_id"]).select(
             "shift_log_id", F.lit(True).alias("_shift_ok"))
         tagged = tagged.join(shifts, "shift_log_id", "left").withColumn(
             "broken_rules",

@@ -55,13 +55,28 @@ class Admitted:
     counts: DataFrame
 
 
-def prepare(staging: Staging) -> Admitted:
-    """Apply copy collapsing and row rules to each log of ``staging``."""
+# Columns the facts read from each log; the rest (remarks, load times) is never scanned.
+FACT_INPUTS = {
+    "shift_log": ["shift_log_id", "shift_date", "shift_type", "machine_code",
+                  "shift_start_time", "shift_end_time", "operator_id"],
+    "downtime_events": ["downtime_event_id", "shift_log_id", "start_time", "end_time",
+                        "is_planned", "downtime_reason_code"],
+    "production_log": ["production_log_id", "shift_log_id", "product_code",
+                       "ideal_cycle_time_sec", "cavities", "total_strokes"],
+    "quality_log": ["quality_log_id", "shift_log_id", "product_code", "good_pieces",
+                    "scrap_pieces", "scrap_reason_code"],
+}
+
+
+def prepare(staging: Staging, columns: dict[str, list[str]] | None = None) -> Admitted:
+    """Apply copy collapsing and row rules to each log of ``staging``, keeping ``columns``."""
+    cols = FACT_INPUTS if columns is None else columns
     return Admitted(
-        shifts=admitted_shifts(staging.shift_log),
-        stops=rule_admitted(staging.downtime_events, "downtime_events"),
-        runs=rule_admitted(staging.production_log, "production_log"),
-        counts=rule_admitted(staging.quality_log, "quality_log"),
+        shifts=admitted_shifts(staging.shift_log, cols.get("shift_log")),
+        stops=rule_admitted(staging.downtime_events, "downtime_events",
+                            cols.get("downtime_events")),
+        runs=rule_admitted(staging.production_log, "production_log", cols.get("production_log")),
+        counts=rule_admitted(staging.quality_log, "quality_log", cols.get("quality_log")),
     )
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from plantmetrics.functions.exact import micros_between, micros_to_seconds
 
-_ZERO = F.lit(0).cast("long")
+
+def _zero():
+    return F.lit(0).cast("long")
 
 
 def downtime_micros(stops: DataFrame) -> DataFrame:
@@ -22,8 +24,8 @@ def downtime_micros(stops: DataFrame) -> DataFrame:
     """
     us = micros_between("start_time", "end_time")
     return stops.groupBy("shift_log_id").agg(
-        F.coalesce(F.sum(F.when(F.col("is_planned"), us)), _ZERO).alias("planned_us"),
-        F.coalesce(F.sum(F.when(~F.col("is_planned"), us)), _ZERO).alias("unplanned_us"),
+        F.coalesce(F.sum(F.when(F.col("is_planned"), us)), _zero()).alias("planned_us"),
+        F.coalesce(F.sum(F.when(~F.col("is_planned"), us)), _zero()).alias("unplanned_us"),
         F.count(F.lit(1)).alias("stop_count"),
     )
 
