@@ -2,32 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantmetrics.session import ensure_checkpoint_dir
+
 # Rows a side may have to be shipped to every task as a broadcast.
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; a private one is created only if none is set.
-
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="plantmetrics-ckpt-"))
-    return sc.getCheckpointDir()
-
-
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for ``df`` only after checking it has at most ``limit`` rows.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all times, ANSI arithmetic so an
@@ -39,3 +41,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory; a private one is created only if none is set.
+
+    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir()
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="plantmetrics-ckpt-"))
+    return sc.getCheckpointDir()
