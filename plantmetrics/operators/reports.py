@@ -64,6 +64,13 @@ def pareto(df: DataFrame, key: str, value: Column, value_name: str, count_name:
     agg = df.groupBy(*within, key).agg(
         F.sum(value).cast(value_type).alias(value_name),
         F.count(F.lit(1)).alias(count_name))
+    return pareto_from_totals(agg, key, value_name, count_name, scale, within)
+
+
+def pareto_from_totals(agg: DataFrame, key: str, value_name: str, count_name: str,
+                       scale: int, within: list[str] | None = None) -> DataFrame:
+    """Pareto columns for a table already holding one total per ``key`` (and group)."""
+    within = within or []
     units = wide(F.col(value_name) * F.lit(10**scale))
     part = Window.partitionBy(*within) if within else Window.partitionBy()
     order = part.orderBy(F.desc(value_name), F.asc(key))
