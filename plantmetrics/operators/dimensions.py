@@ -161,6 +161,19 @@ def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFra
     return _dates(spark, start, end).select(*calendar_columns(F.col("d")))
 
 
+def date_dimension_spanning(dates: DataFrame, column: str) -> DataFrame:
+    """One row per day from the earliest to the latest value of ``column``, both included.
+
+    The span is a global minimum and maximum (partial aggregates, one row out),
+    expanded by a generator; only the days themselves are ever materialised,
+    whatever the size of ``dates``.  Empty when ``dates`` has no non-null value.
+    """
+    span = dates.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).where(
+        F.col("lo").isNotNull())
+    days = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("d"))
+    return days.select(*calendar_columns(F.col("d")))
+
+
 def shift_calendar(machines: DataFrame, start: dt.date, end: dt.date,
                    pattern=STANDARD_SHIFTS) -> DataFrame:
     """Scheduled shifts: every date from ``start`` to ``end`` × machine × shift of ``pattern``.

@@ -36,7 +36,7 @@ from plantmetrics.functions.exact import (
     wide,
 )
 from plantmetrics.operators.admission import admitted_shifts, rule_admitted
-from plantmetrics.operators.keys import bounded_broadcast
+from plantmetrics.operators.keys import bounded_broadcasts
 from plantmetrics.operators.summaries import downtime_micros, production_summary, quality_summary
 from plantmetrics.sources.tables import Masters, Staging
 
@@ -91,17 +91,20 @@ class CodeSets:
 
 
 def code_sets(masters: Masters) -> CodeSets:
-    """Distinct natural codes of each master feed.  Codes compare exactly."""
-    def codes(df: DataFrame, src: str, dst: str) -> DataFrame:
-        return bounded_broadcast(
-            df.select(F.col(src).alias(dst)).where(F.col(dst).isNotNull()).distinct())
-
-    return CodeSets(
-        machines=codes(masters.machine_master, "machine_code", "machine_code"),
-        products=codes(masters.product_master, "product_code", "product_code"),
-        reasons=codes(masters.downtime_reasons, "reason_code", "downtime_reason_code"),
-        defects=codes(masters.scrap_reasons, "scrap_reason_code", "scrap_reason_code"),
-    )
+    """Distinct natural codes of each master feed.  Codes compare exactly.
+
+    A feed's row count bounds its number of codes, so the raw feeds are what
+    is counted before the code sets are broadcast.
+    """
+    feeds = [(masters.machine_master, "machine_code", "machine_code"),
+             (masters.product_master, "product_code", "product_code"),
+             (masters.downtime_reasons, "reason_code", "downtime_reason_code"),
+             (masters.scrap_reasons, "scrap_reason_code", "scrap_reason_code")]
+    sets = [df.select(F.col(src).alias(dst)).where(F.col(dst).isNotNull()).distinct()
+            for df, src, dst in feeds]
+    machines, products, reasons, defects = bounded_broadcasts(
+        sets, bounds=[df.select(src) for df, src, _ in feeds])
+    return CodeSets(machines=machines, products=products, reasons=reasons, defects=defects)
 
 
 def shift_base_micros(shifts: DataFrame, machines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,21 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if n <= limit else df
 
 
+def bounded_broadcasts(frames: list[DataFrame], bounds: list[DataFrame] | None = None,
+                       limit: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several frames, checked together in one job.
+
+    ``bounds[i]`` may be a cheaper frame with at least as many rows as
+    ``frames[i]`` (a raw feed before its ``distinct``); each is read for at most
+    ``limit + 1`` rows, and only one count per frame reaches the driver.
+    """
+    probes = bounds or frames
+    probe = reduce(DataFrame.unionByName, [
+        df.limit(limit + 1).select(F.lit(i).alias("_frame")) for i, df in enumerate(probes)])
+    sizes = {r["_frame"]: r["count"] for r in probe.groupBy("_frame").count().collect()}
+    return [F.broadcast(df) if sizes.get(i, 0) <= limit else df for i, df in enumerate(frames)]
+
+
 def dense_keys(df: DataFrame, key: str, above: int = 0) -> DataFrame:
     """Add ``key``: distinct integers ``above + 1 .. above + n`` to the rows of ``df``.
 

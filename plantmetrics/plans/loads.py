@@ -76,6 +76,12 @@ def shift_calendar(spark: SparkSession, root: str, start: dt.date = CALENDAR_STA
     return dims.shift_calendar(Plant(spark, root).masters.machine_master, start, end)
 
 
+def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension over the days from the first to the last admitted shift date."""
+    shifts = Plant(spark, root).admitted.shifts
+    return dims.date_dimension_spanning(shifts, "shift_date")
+
+
 def _fact_counts(spark: SparkSession, run: L.FactRun, names: list[str],
                  with_totals: bool) -> DataFrame:
     rows = []
