@@ -110,6 +110,21 @@ def run_full_etl(spark: SparkSession, root: str, start: dt.date = CALENDAR_START
     return _fact_counts(spark, run, ["oee", "downtime", "scrap"], with_totals=False)
 
 
+def upsert_oee_fact(spark: SparkSession, root: str, start: dt.date = CALENDAR_START,
+                    end: dt.date = CALENDAR_END) -> DataFrame:
+    """Publish the OEE fact, then upsert the same staging into it again, as a scheduled rerun does.
+
+    Every grain matches on the rerun, so each row keeps its ``fact_id`` and
+    lineage while its measures and ``created_at`` are rewritten.  Returns the
+    fact as published by the rerun.
+    """
+    wh = Warehouse.scratch(spark, "upsert")
+    codes = _load(spark, root, wh)
+    for _ in range(2):
+        L.refresh_facts(wh, L.staged_inputs(wh), codes, start, end)
+    return wh.read(L.FACTS, "oee")
+
+
 def refresh_event_facts(spark: SparkSession, root: str, start: dt.date = CALENDAR_START,
                         end: dt.date = CALENDAR_END) -> DataFrame:
     """Rebuild and publish both event facts; rows and totals per fact."""

@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import golden
+from conftest import sample_dir
 from plantmetrics.operators import facts
 from plantmetrics.operators import loads as L
+from plantmetrics.plans import facts as fact_jobs
+from plantmetrics.plans import loads as load_jobs
 from plantmetrics.sources.schemas import PRODUCTION_LOG
 from plantmetrics.sources.warehouse import Warehouse
 
@@ -121,3 +124,12 @@ def test_seed_dimensions_rerun(spark):
     again = {r.machine_code: r.machine_key for r in wh.read(L.DIMENSIONS, "machine").collect()}
     assert first == second and keys == again
     assert first["date"] == 181
+
+
+def test_upsert_job_rerun_matches_fact(spark):
+    folder = sample_dir("sf0.001")
+    fact = load_jobs.upsert_oee_fact(spark, folder)
+    assert fact.count() == fact.select("fact_id").distinct().count()
+    want = fact_jobs.oee_by_shift(spark, folder)
+    got = fact.select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
