@@ -90,20 +90,24 @@ def broken_rule_names(table: str) -> Column:
     return F.filter(F.array(*tagged), lambda x: x.isNotNull())
 
 
-def collapse_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per id, keeping ``columns`` (default: all).
-
-    Copies of a row are identical, so collapsing them is a ``distinct`` over the
-    kept columns (which include the id).  It runs as a hash aggregate that
-    merges copies map-side before the shuffle, so a group of copies, however
-    large, never lands whole in one task, and columns not kept are never read.
+def collapse_copies(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per id of ``table``'s log, keeping ``columns`` (default: all).
+
+    Copies of a row share its id and are identical, so one row per id is kept
+    with a hash aggregate on the id alone: copies merge map-side before the
+    shuffle, so a group of copies, however large, never lands whole in one
+    task; hashing one ``long`` is cheap; and the result comes out partitioned
+    by the id, which the shift log's joins on ``shift_log_id`` reuse without
+    another shuffle.  Columns not kept are never read.
     """
-    return (df.select(*columns) if columns else df).distinct()
+    kept = df.select(*columns) if columns else df
+    key = LOG_IDS[table]
+    return kept.dropDuplicates([key]) if key in kept.columns else kept.distinct()
 
 
 def rule_admitted(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     """Rows passing their log's row rules, one per id (the shift reference is checked separately)."""
-    return collapse_copies(df.filter(passes_rules(table)), columns)
+    return collapse_copies(df.filter(passes_rules(table)), table, columns)
 
 
 def admitted_shifts(shift_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -131,7 +135,7 @@ def refused_rows(staging: Staging, table: str) -> DataFrame:
 
     Children whose shift is not admitted carry ``missing_shift``.
     """
-    df = collapse_copies(staging.get(table))
+    df = collapse_copies(staging.get(table), table)
     tagged = df.withColumn("broken_rules", broken_rule_names(table))
     if table != "shift_log":
         shifts = admitted_shifts(staging.shift_log, ["shift_log_id"]).select(

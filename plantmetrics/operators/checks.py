@@ -34,7 +34,7 @@ def check_rows(staging: Staging) -> DataFrame:
     out = []
     for table, df in staging.items():
         rules = row_rules(table)
-        rows = collapse_copies(df, rule_columns(table, df))
+        rows = collapse_copies(df, table, rule_columns(table, df))
         counts = rows.agg(*(F.count_if(b).alias(n) for n, b in rules))
         stacked = counts.select(F.explode(F.array(*(
             F.struct(F.lit(n).alias("rule_name"), F.col(n).alias("violations"))

@@ -164,10 +164,13 @@ def oee_by_shift(data: Admitted, codes: CodeSets) -> DataFrame:
     base = shift_base_micros(data.shifts, codes.machines).select(
         "shift_log_id", "date_key", "machine_code", "shift_type", "length_us")
     budget = _budget_micros(base, data.stops)
+    # Runs and counts are both rolled up by (shift, product), so they join
+    # without a shuffle; the result then meets the per-shift budget, which is
+    # already partitioned by shift.
     prod = production_summary(data.runs).join(codes.products, "product_code")
     qual = quality_summary(data.counts)
-    rows = budget.join(prod, "shift_log_id").join(
-        qual, ["shift_log_id", "product_code"], "left")
+    made = prod.join(qual, ["shift_log_id", "product_code"], "left")
+    rows = budget.join(made, "shift_log_id")
 
     good = F.coalesce("good_pieces", F.lit(0).cast("long"))
     scrap = F.coalesce("scrap_pieces", F.lit(0).cast("long"))

@@ -111,7 +111,7 @@ def ingest_staging(warehouse: Warehouse, raw: Staging) -> IngestResult:
     spark = warehouse.spark
     for table in STAGING_LOGS:
         df = raw.get(table)
-        tagged = _tag(collapse_copies(df), table, shift_ids)
+        tagged = _tag(collapse_copies(df, table), table, shift_ids)
         written[table] = warehouse.write(STAGING, rid, table, tagged, partition_by=["status"])
         stored = warehouse.spark.read.parquet(warehouse.path(STAGING, rid, table))
         if table == "shift_log":
