@@ -86,6 +86,20 @@ def minutes2(micros: Column | str) -> Column:
     return unscaled_to_decimal(cents, 2, "decimal(8,2)")
 
 
+def units4(c: Column | str) -> Column:
+    """A 4-place decimal as a whole number of 1/10000 units, widened for summing."""
+    return wide(_col(c) * F.lit(10000))
+
+
+def mean4_of(units: Column, n: Column) -> Column:
+    """Mean from a sum of :func:`units4` values and their count, rounded half up to 4 places.
+
+    Null when ``n`` is 0.  Sums and counts of disjoint groups add up, so a mean
+    over a coarser grouping is exact when formed from the finer groups' parts.
+    """
+    return F.when(n > 0, unscaled_to_decimal(rounded_units(units, n, 0), 4, RATIO))
+
+
 def mean4(c: Column | str) -> Column:
     """Aggregate: exact unweighted mean of a 4-place decimal, rounded half up to 4 places.
 
@@ -93,9 +107,7 @@ def mean4(c: Column | str) -> Column:
     mean is one rounded integer division by the row count.  Values must be
     non-negative.  Null when the group has no non-null value.
     """
-    units = F.sum(wide(_col(c) * F.lit(10000)))
-    n = F.count(_col(c))
-    return F.when(n > 0, unscaled_to_decimal(rounded_units(units, n, 0), 4, RATIO))
+    return mean4_of(F.sum(units4(c)), F.count(_col(c)))
 
 
 def date_key(d: Column | str) -> Column:

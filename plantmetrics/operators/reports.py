@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantmetrics.functions.exact import RATIO, date_of_key, mean4, ratio4, wide
+from plantmetrics.functions.exact import RATIO, date_of_key, mean4, mean4_of, ratio4, units4, wide
 
 FACTORS = {
     "avg_availability": "availability_pct",
@@ -115,17 +115,48 @@ def oee_monthly_trend(fact: DataFrame) -> DataFrame:
     )
 
 
+def mean_parts(fact: DataFrame, keys: list[str | Column], measures: list[str],
+               *extra: Column) -> DataFrame:
+    """Per group of ``keys``: the unit sum and count of each measure, ``row_count`` and ``extra``.
+
+    Means over any coarser grouping are formed exactly from these parts (see
+    :func:`mean4_of`), so one pass over the fact serves several levels.
+    """
+    aggs = list(extra)
+    for n in measures:
+        aggs += [F.sum(units4(FACTORS[n])).alias(f"_{n}_units"),
+                 F.count(FACTORS[n]).alias(f"_{n}_n")]
+    aggs.append(F.count(F.lit(1)).alias("row_count"))
+    return fact.groupBy(*keys).agg(*aggs)
+
+
+def part_mean(n: str) -> Column:
+    """Mean of measure ``n`` of one row of :func:`mean_parts`."""
+    return mean4_of(F.col(f"_{n}_units"), F.col(f"_{n}_n"))
+
+
+def parts_mean(n: str) -> Column:
+    """Aggregate: mean of measure ``n`` over several rows of :func:`mean_parts`."""
+    return mean4_of(F.sum(f"_{n}_units"), F.sum(f"_{n}_n"))
+
+
 def machine_tiers(fact: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Averages per tier and the best-to-worst machine gap; untiered machines form a null tier."""
+    """Averages per tier and the best-to-worst machine gap; untiered machines form a null tier.
+
+    One aggregation of the fact per (tier, machine); the tier figures are
+    rolled up from those rows, one per machine.
+    """
     tagged = fact.join(tiers.select("machine_code", "tier_name"), "machine_code", "left")
-    per_tier = averages(tagged, ["tier_name"])
-    per_machine = averages(tagged, ["tier_name", "machine_code"], ["avg_oee"])
-    spread = per_machine.groupBy("tier_name").agg(
+    names = list(FACTORS)
+    per_machine = mean_parts(tagged, ["tier_name", "machine_code"], names).withColumn(
+        "_machine_oee", part_mean("avg_oee"))
+    per_tier = per_machine.groupBy("tier_name").agg(
+        *(parts_mean(n).alias(n) for n in names),
         F.count(F.lit(1)).alias("machine_count"),
-        F.max("avg_oee").alias("best_machine_oee"),
-        F.min("avg_oee").alias("worst_machine_oee"))
-    return per_tier.join(spread, per_tier.tier_name.eqNullSafe(spread.tier_name)).select(
-        per_tier.tier_name, "avg_availability", "avg_performance", "avg_quality", "avg_oee",
+        F.max("_machine_oee").alias("best_machine_oee"),
+        F.min("_machine_oee").alias("worst_machine_oee"))
+    return per_tier.select(
+        "tier_name", "avg_availability", "avg_performance", "avg_quality", "avg_oee",
         "machine_count", "best_machine_oee", "worst_machine_oee",
         (F.col("best_machine_oee") - F.col("worst_machine_oee")).cast(RATIO).alias("oee_gap"),
     )

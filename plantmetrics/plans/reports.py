@@ -103,15 +103,16 @@ def machine_target_gap(spark: SparkSession, root: str, target: float = OEE_TARGE
     """Per machine: how far its average is from the target and how often rows and months fall short."""
     oee = R.with_year_month(Plant(spark, root).oee)
     tgt = F.lit(str(target)).cast(RATIO)
-    per_machine = oee.groupBy("machine_code").agg(
-        mean4("oee_pct").alias("avg_oee"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("oee_pct") < tgt).alias("rows_below_target"))
-    months = R.averages(oee, ["machine_code", "year", "month"], ["avg_oee"]).groupBy(
-        "machine_code").agg(
+    # One aggregation of the fact per machine and month; machine figures roll up from it.
+    per_month = R.mean_parts(oee, ["machine_code", "year", "month"], ["avg_oee"],
+                             F.count_if(F.col("oee_pct") < tgt).alias("_below"))
+    per_machine = per_month.groupBy("machine_code").agg(
+        R.parts_mean("avg_oee").alias("avg_oee"),
+        F.sum("row_count").alias("_rows"),
+        F.sum("_below").alias("rows_below_target"),
         F.count(F.lit(1)).alias("months_with_rows"),
-        F.count_if(F.col("avg_oee") < tgt).alias("months_below_target"))
-    return per_machine.join(months, "machine_code").select(
+        F.count_if(R.part_mean("avg_oee") < tgt).alias("months_below_target"))
+    return per_machine.select(
         "machine_code", "avg_oee", (tgt - F.col("avg_oee")).cast(RATIO).alias("gap"),
         "rows_below_target",
         ratio4(F.col("rows_below_target"), F.col("_rows")).alias("share_below_target"),
