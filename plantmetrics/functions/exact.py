@@ -80,10 +80,11 @@ def round_seconds2(micros: Column | str, dtype: str = "decimal(10,2)") -> Column
     return F.round(wide(micros) * F.lit(Decimal("0.000001")), 2).cast(dtype)
 
 
-def minutes2(micros: Column | str) -> Column:
-    """Non-negative microseconds as minutes rounded half up to 2 places, ``decimal(8,2)``."""
+def minutes2(micros: Column | str, dtype: str = "decimal(8,2)") -> Column:
+    """Non-negative microseconds as minutes rounded half up to 2 places (``decimal(8,2)``
+    for one stop; totals pass a wider ``dtype``)."""
     cents = rounded_units(_col(micros), F.lit(MICROS_PER_MINUTE), 2)
-    return unscaled_to_decimal(cents, 2, "decimal(8,2)")
+    return unscaled_to_decimal(cents, 2, dtype)
 
 
 def units4(c: Column | str) -> Column:

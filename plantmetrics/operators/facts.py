@@ -135,9 +135,18 @@ def _budget_micros(base: DataFrame, stops: DataFrame) -> DataFrame:
         *base.columns,
         planned.alias("planned_us"), unplanned.alias("unplanned_us"),
         t.alias("t_us"), F.greatest(F.lit(0).cast("long"), t - unplanned).alias("o_us"),
+        F.coalesce("unplanned_stops", F.lit(0).cast("long")).alias("unplanned_stops"),
     )
 
 
+def shift_budget(data: Admitted, codes: CodeSets) -> DataFrame:
+    """Per admitted shift on a known machine: date key, machine, type, ``t_us``, ``o_us``,
+    ``planned_us``, ``unplanned_us`` and ``unplanned_stops``, whether or not it produced."""
+    base = shift_base_micros(data.shifts, codes.machines).select(
+        "shift_log_id", "date_key", "machine_code", "shift_type", "length_us")
+    return _budget_micros(base, data.stops)
+
+
 def time_budget(base_us: DataFrame, stops: DataFrame) -> DataFrame:
     """Per shift: planned and unplanned stop seconds, planned production and operating time."""
     return _budget_micros(base_us, stops).select(
@@ -159,8 +168,13 @@ OEE_COLUMNS = [
 OEE_MEASURES = OEE_COLUMNS[5:]
 
 
-def oee_by_shift(data: Admitted, codes: CodeSets) -> DataFrame:
-    """The OEE fact rows: one per shift and product with production, on known codes."""
+def oee_terms(data: Admitted, codes: CodeSets) -> DataFrame:
+    """Per shift and product with production, on known codes: the exact terms of the OEE ratios.
+
+    ``t_us``, ``o_us``, ``planned_us``, ``unplanned_us`` are microseconds;
+    ``ideal_us`` is I, the ideal run time of the pieces capped at ``o_us``, as
+    ``decimal(38,0)`` microseconds; ``good`` and ``counted`` are piece counts.
+    """
     base = shift_base_micros(data.shifts, codes.machines).select(
         "shift_log_id", "date_key", "machine_code", "shift_type", "length_us")
     budget = _budget_micros(base, data.stops)
@@ -174,13 +188,24 @@ def oee_by_shift(data: Admitted, codes: CodeSets) -> DataFrame:
 
     good = F.coalesce("good_pieces", F.lit(0).cast("long"))
     scrap = F.coalesce("scrap_pieces", F.lit(0).cast("long"))
-    counted = good + scrap
     # Ideal run time of the pieces in microseconds: cycle seconds have 2 places.
     ideal_us = wide("total_pieces") * wide(F.col("ideal_cycle_time_sec") * 100) * F.lit(10000)
+    return rows.select(
+        "date_key", "machine_code", "product_code", "shift_type", "shift_log_id",
+        "t_us", "o_us", "planned_us", "unplanned_us", "total_strokes", "total_pieces",
+        "ideal_cycle_time_sec", good.alias("good"), scrap.alias("scrap"),
+        (good + scrap).alias("counted"), F.least(ideal_us, wide("o_us")).alias("ideal_us"),
+    )
+
+
+def oee_by_shift(data: Admitted, codes: CodeSets) -> DataFrame:
+    """The OEE fact rows: one per shift and product with production, on known codes."""
+    terms = oee_terms(data, codes)
     o = wide("o_us")
     t = wide("t_us")
-    i = F.least(ideal_us, o)
-    return rows.select(
+    i = F.col("ideal_us")
+    good, counted = wide("good"), wide("counted")
+    return terms.select(
         "date_key", "machine_code", "product_code", "shift_type", "shift_log_id",
         round_seconds2("t_us").alias("planned_production_time_sec"),
         round_seconds2("o_us").alias("operating_time_sec"),
@@ -188,13 +213,13 @@ def oee_by_shift(data: Admitted, codes: CodeSets) -> DataFrame:
         round_seconds2("unplanned_us").alias("unplanned_downtime_sec"),
         F.col("total_strokes").cast("int").alias("total_strokes"),
         F.col("total_pieces").cast("int").alias("total_pieces"),
-        good.cast("int").alias("good_pieces"),
-        scrap.cast("int").alias("scrap_pieces"),
+        F.col("good").cast("int").alias("good_pieces"),
+        F.col("scrap").cast("int").alias("scrap_pieces"),
         F.col("ideal_cycle_time_sec").cast("decimal(8,2)").alias("ideal_cycle_time_sec"),
         ratio4(o, t).alias("availability_pct"),
         ratio4(i, o).alias("performance_pct"),
-        ratio4(wide(good), wide(counted)).alias("quality_pct"),
-        ratio4(i * wide(good), t * wide(counted)).alias("oee_pct"),
+        ratio4(good, counted).alias("quality_pct"),
+        ratio4(i * good, t * counted).alias("oee_pct"),
     )
 
 

@@ -12,7 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantmetrics.functions.exact import RATIO, date_of_key, mean4, mean4_of, ratio4, units4, wide
+from plantmetrics.functions.exact import (
+    RATIO,
+    date_of_key,
+    mean4,
+    mean4_of,
+    minutes2,
+    ratio4,
+    rounded_units,
+    units4,
+    unscaled_to_decimal,
+    wide,
+)
 
 FACTORS = {
     "avg_availability": "availability_pct",
@@ -261,3 +272,63 @@ def weekly_trend(fact: DataFrame) -> DataFrame:
     d = date_of_key("date_key")
     tagged = fact.withColumn("year", F.year(d)).withColumn("week_of_year", F.weekofyear(d))
     return averages(tagged, ["year", "week_of_year"], ["avg_oee"])
+
+
+# Minutes summed over many shifts.
+TOTAL_MINUTES = "decimal(20,2)"
+
+
+def loss_breakdown(terms: DataFrame) -> DataFrame:
+    """Per machine: planned production time split into the three OEE losses and effective time.
+
+    Per fact row, with T clipped at 0: availability loss T - O, performance
+    loss O - I, quality loss I minus the effective time, and effective time
+    I x good / (good + scrap) rounded half up to the microsecond (0 when
+    nothing was counted).  The four parts add up to T exactly; each is given
+    in minutes and as a share of T.  Time is charged as the fact charges it:
+    each product of a shift carries the whole shift.
+    """
+    t = F.greatest(wide("t_us"), F.lit(0).cast("decimal(38,0)"))
+    o, i = wide("o_us"), F.col("ideal_us")
+    effective = F.when(
+        F.col("counted") > 0,
+        rounded_units(i * wide("good"), wide("counted"), 0)).otherwise(F.lit(0).cast("decimal(38,0)"))
+    parts = terms.select(
+        "machine_code", t.alias("_t"), (t - o).alias("_avail"), (o - i).alias("_perf"),
+        (i - effective).alias("_qual"), effective.alias("_eff"))
+    sums = parts.groupBy("machine_code").agg(
+        *(F.sum(c).alias(c) for c in ("_t", "_avail", "_perf", "_qual", "_eff")),
+        F.count(F.lit(1)).alias("row_count"))
+    out = [("_avail", "availability_loss"), ("_perf", "performance_loss"),
+           ("_qual", "quality_loss"), ("_eff", "effective")]
+    return sums.select(
+        "machine_code", minutes2(F.col("_t"), TOTAL_MINUTES).alias("planned_minutes"),
+        *(minutes2(F.col(c), TOTAL_MINUTES).alias(f"{n}_minutes") for c, n in out),
+        *(ratio4(F.col(c), F.col("_t")).alias(f"{n}_share") for c, n in out),
+        "row_count")
+
+
+def reliability(budget: DataFrame) -> DataFrame:
+    """Per machine and month: mean time between failures and mean time to repair, in minutes.
+
+    A failure is an unplanned stop of positive length.  MTBF is the shifts'
+    operating time over the failures, MTTR their unplanned stop time over the
+    failures, both rounded half up to 2 places; null for a month without
+    failures.  Every admitted shift on a known machine counts, produced or not.
+    """
+    monthly = with_year_month(budget).groupBy("machine_code", "year", "month").agg(
+        F.count(F.lit(1)).alias("shift_count"),
+        F.sum("o_us").alias("_o"), F.sum("unplanned_us").alias("_u"),
+        F.sum("unplanned_stops").alias("failures"))
+    per_failure = 60_000_000 * F.col("failures")
+
+    def minutes_per_failure(c: str) -> Column:
+        return F.when(F.col("failures") > 0, unscaled_to_decimal(
+            rounded_units(wide(c), per_failure, 2), 2, TOTAL_MINUTES))
+
+    return monthly.select(
+        "machine_code", "year", "month", "shift_count", "failures",
+        minutes2(F.col("_o"), TOTAL_MINUTES).alias("operating_minutes"),
+        minutes2(F.col("_u"), TOTAL_MINUTES).alias("unplanned_minutes"),
+        minutes_per_failure("_o").alias("mtbf_minutes"),
+        minutes_per_failure("_u").alias("mttr_minutes"))

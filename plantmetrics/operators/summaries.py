@@ -18,7 +18,8 @@ def _zero():
 
 
 def downtime_micros(stops: DataFrame) -> DataFrame:
-    """Per shift: ``planned_us``, ``unplanned_us`` (summed stop lengths by the stop's own flag) and ``stop_count``.
+    """Per shift: ``planned_us``, ``unplanned_us`` (summed stop lengths by the stop's own flag),
+    ``stop_count`` and ``unplanned_stops`` (unplanned stops of positive length).
 
     Stops are neither merged nor clipped; a kind with no stop gives 0.
     """
@@ -27,6 +28,8 @@ def downtime_micros(stops: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("is_planned"), us)), _zero()).alias("planned_us"),
         F.coalesce(F.sum(F.when(~F.col("is_planned"), us)), _zero()).alias("unplanned_us"),
         F.count(F.lit(1)).alias("stop_count"),
+        F.count_if(~F.col("is_planned") & (F.col("end_time") > F.col("start_time")))
+        .alias("unplanned_stops"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantmetrics.functions.exact import RATIO, mean4, ratio4, wide
+from plantmetrics.operators import facts
 from plantmetrics.operators import reports as R
 from plantmetrics.plans.context import Plant
 
@@ -254,3 +255,15 @@ def approx_distinct_operators(spark: SparkSession, root: str, rsd: float = 0.01)
         "machine_code", F.year("shift_date").alias("year"), F.month("shift_date").alias("month"),
     ).agg(F.count(F.lit(1)).alias("shift_count"),
           F.approx_count_distinct("operator_id", rsd).alias("operators"))
+
+
+def oee_loss_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine: planned time lost to stops, to speed and to scrap, and the effective rest."""
+    p = Plant(spark, root)
+    return R.loss_breakdown(facts.oee_terms(p.admitted, p.codes))
+
+
+def mean_time_between_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine and month: failures, MTBF and MTTR from the shifts' time budgets."""
+    p = Plant(spark, root)
+    return R.reliability(facts.shift_budget(p.admitted, p.codes))
