@@ -102,7 +102,13 @@ def collapse_copies(df: DataFrame, table: str, columns: list[str] | None = None)
     """
     kept = df.select(*columns) if columns else df
     key = LOG_IDS[table]
-    return kept.dropDuplicates([key]) if key in kept.columns else kept.distinct()
+    if key not in kept.columns:
+        return kept.distinct()
+    # Copies are identical, so any value of each column stands for the row.
+    # An explicit aggregate rather than dropDuplicates: Spark 4.1 fails to bind
+    # the de-duplicated columns when such a plan later meets exceptAll.
+    rest = [F.any_value(c).alias(c) for c in kept.columns if c != key]
+    return kept.groupBy(key).agg(*rest).select(*kept.columns)
 
 
 def rule_admitted(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
