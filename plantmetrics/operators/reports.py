@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plantmetrics.functions.exact import (
     RATIO,
     date_of_key,
+    int_div,
     mean4,
     mean4_of,
     minutes2,
@@ -332,3 +333,26 @@ def reliability(budget: DataFrame) -> DataFrame:
         minutes2(F.col("_u"), TOTAL_MINUTES).alias("unplanned_minutes"),
         minutes_per_failure("_o").alias("mtbf_minutes"),
         minutes_per_failure("_u").alias("mttr_minutes"))
+
+
+def stops_by_hour(stops: DataFrame, base: DataFrame) -> DataFrame:
+    """Per machine and UTC hour of day of the stop's start: unplanned stops of positive length,
+    their minutes, and the hour's share of the machine's unplanned minutes.
+
+    Stops are rolled up per (shift, hour) before they meet the shifts, so a
+    shift with very many stops adds at most 24 partial rows per task.
+    """
+    hour = F.pmod(int_div(F.unix_micros("start_time"), F.lit(3_600_000_000)), F.lit(24))
+    failures = stops.where(~F.col("is_planned") & (F.col("end_time") > F.col("start_time")))
+    per_shift = failures.groupBy("shift_log_id", hour.cast("int").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.unix_micros("end_time") - F.unix_micros("start_time")).alias("_us"))
+    per_hour = per_shift.join(base.select("shift_log_id", "machine_code"), "shift_log_id").groupBy(
+        "machine_code", "hour_of_day").agg(
+        F.sum("_n").alias("unplanned_stops"), F.sum(wide("_us")).alias("_us"))
+    # At most 24 rows per machine: the window per machine stays small.
+    total = F.sum("_us").over(Window.partitionBy("machine_code"))
+    return per_hour.select(
+        "machine_code", "hour_of_day", "unplanned_stops",
+        minutes2(F.col("_us"), TOTAL_MINUTES).alias("unplanned_minutes"),
+        ratio4(F.col("_us"), total).alias("share_of_machine_minutes"))

@@ -267,3 +267,10 @@ def mean_time_between_failures(spark: SparkSession, root: str) -> DataFrame:
     """Per machine and month: failures, MTBF and MTTR from the shifts' time budgets."""
     p = Plant(spark, root)
     return R.reliability(facts.shift_budget(p.admitted, p.codes))
+
+
+def stop_frequency_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Unplanned stops and minutes per machine and hour of day, to find recurring times of failure."""
+    p = Plant(spark, root)
+    base = facts.shift_base_micros(p.admitted.shifts, p.codes.machines)
+    return R.stops_by_hour(p.admitted.stops, base)
