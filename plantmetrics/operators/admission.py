@@ -134,22 +134,3 @@ def admit(staging: Staging) -> Staging:
     for name in ("downtime_events", "production_log", "quality_log"):
         out[name] = of_admitted_shifts(rule_admitted(staging.get(name), name), ids)
     return Staging(**out)
-
-
-def refused_rows(staging: Staging, table: str) -> DataFrame:
-    """Refused rows of a log, one per id, with ``broken_rules``, the names of the rules broken.
-
-    Children whose shift is not admitted carry ``missing_shift``.
-    """
-    df = collapse_copies(staging.get(table), table)
-    tagged = df.withColumn("broken_rules", broken_rule_names(table))
-    if table != "shift_log":
-        shifts = admitted_shifts(staging.shift_log, ["shift_log_id"]).select(
-            "shift_log_id", F.lit(True).alias("_shift_ok"))
-        tagged = tagged.join(shifts, "shift_log_id", "left").withColumn(
-            "broken_rules",
-            F.when(F.col("_shift_ok").isNull(),
-                   F.array_append("broken_rules", F.lit(MISSING_SHIFT)))
-            .otherwise(F.col("broken_rules")),
-        ).drop("_shift_ok")
-    return tagged.filter(F.size("broken_rules") > 0)

@@ -80,9 +80,9 @@ def broken_references(child: DataFrame, child_id: str, column: str, parent: Data
     """One row: distinct child ids whose non-null ``column`` matches no parent value exactly."""
     values = parent.select(F.col(parent_column).alias(column)).where(
         F.col(column).isNotNull()).distinct()
-    refs = child.select(child_id, column).where(F.col(column).isNotNull()).distinct()
-    missing = refs.join(values, column, "left_anti")
-    # One value per id, so the distinct pairs are one row per child id.
+    refs = child.select(child_id, column).where(F.col(column).isNotNull())
+    # Copies share their value, so they collapse after the join, when few rows are left.
+    missing = refs.join(values, column, "left_anti").select(child_id).distinct()
     return missing.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(name).alias("reference"), "violations")
 
@@ -169,8 +169,6 @@ def late_arrival_report(admitted: Staging, late_after_hours: int = 24) -> DataFr
             tagged = rows.select("created_at", F.year("shift_date").alias("year"),
                                  F.month("shift_date").alias("month"), "shift_end_time")
         else:
-            # Children are joined to their shift row by row; a shift with very many
-            # children is split across tasks by adaptive skew-join handling.
             tagged = rows.select("shift_log_id", "created_at").join(shifts, "shift_log_id")
         return tagged.groupBy("year", "month").agg(
             F.count(F.lit(1)).alias("row_count"),

@@ -189,11 +189,11 @@ def shift_calendar(machines: DataFrame, start: dt.date, end: dt.date,
     expanded = base.select(
         "machine_code", F.explode(days).alias("shift_date")).select(
         "machine_code", "shift_date", F.explode(shifts).alias("p"))
-    day_start = F.to_timestamp(F.col("shift_date"))
-    end_day = F.when(F.col("p.e") <= F.col("p.s"), F.date_add("shift_date", 1)).otherwise(
-        F.col("shift_date"))
+    # Seconds since the epoch, so the hours are UTC whatever the session's time zone.
+    midnight = F.unix_date("shift_date").cast("long") * 86_400
+    end_hour = F.col("p.e") + F.when(F.col("p.e") <= F.col("p.s"), 24).otherwise(0)
     return expanded.select(
         "shift_date", "machine_code", F.col("p.t").alias("shift_type"),
-        F.timestamp_add("HOUR", F.col("p.s"), day_start).alias("shift_start_time"),
-        F.timestamp_add("HOUR", F.col("p.e"), F.to_timestamp(end_day)).alias("shift_end_time"),
+        F.timestamp_seconds(midnight + F.col("p.s") * 3600).alias("shift_start_time"),
+        F.timestamp_seconds(midnight + end_hour * 3600).alias("shift_end_time"),
     )

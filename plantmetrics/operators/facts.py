@@ -35,7 +35,7 @@ from plantmetrics.functions.exact import (
     round_seconds2,
     wide,
 )
-from plantmetrics.operators.admission import admitted_shifts, rule_admitted
+from plantmetrics.operators.admission import admitted_shifts, passes_rules, rule_admitted
 from plantmetrics.operators.keys import bounded_broadcasts
 from plantmetrics.operators.summaries import downtime_micros, production_summary, quality_summary
 from plantmetrics.sources.tables import Masters, Staging
@@ -53,6 +53,9 @@ class Admitted:
     stops: DataFrame
     runs: DataFrame
     counts: DataFrame
+    # The same shifts, but not partitioned by id: a join then deals out both of its sides anew,
+    # which adaptive execution needs to split a shift with very many events.
+    unplaced_shifts: DataFrame | None = None
 
 
 # Columns the facts read from each log; the rest (remarks, load times) is never scanned.
@@ -77,6 +80,7 @@ def prepare(staging: Staging, columns: dict[str, list[str]] | None = None) -> Ad
                             cols.get("downtime_events")),
         runs=rule_admitted(staging.production_log, "production_log", cols.get("production_log")),
         counts=rule_admitted(staging.quality_log, "quality_log", cols.get("quality_log")),
+        unplaced_shifts=staging.shift_log.where(passes_rules("shift_log")).select(*FACT_INPUTS["shift_log"]).distinct(),
     )
 
 
@@ -227,6 +231,10 @@ DOWNTIME_FACT_COLUMNS = ["date_key", "machine_code", "reason_code", "shift_type"
                          "downtime_duration_min", "is_planned"]
 
 
+def _joinable(data: Admitted) -> DataFrame:
+    return data.shifts if data.unplaced_shifts is None else data.unplaced_shifts
+
+
 def downtime_fact(data: Admitted, codes: CodeSets, keep_ids: bool = False) -> DataFrame:
     """One row per admitted stop of positive length on a known machine and reason.
 
@@ -235,7 +243,7 @@ def downtime_fact(data: Admitted, codes: CodeSets, keep_ids: bool = False) -> Da
     """
     stops = data.stops.where(F.col("end_time") > F.col("start_time")).join(
         codes.reasons, "downtime_reason_code", "left_semi")
-    base = shift_base_micros(data.shifts, codes.machines).select(
+    base = shift_base_micros(_joinable(data), codes.machines).select(
         "shift_log_id", "date_key", "machine_code", "shift_type")
     extra = ["downtime_event_id", "shift_log_id"] if keep_ids else []
     return stops.join(base, "shift_log_id").select(
@@ -260,7 +268,7 @@ def scrap_fact(data: Admitted, codes: CodeSets, keep_ids: bool = False) -> DataF
     counts = data.counts.where(F.col("scrap_pieces") > 0).join(
         codes.defects, "scrap_reason_code", "left_semi").join(
         codes.products, "product_code", "left_semi")
-    base = shift_base_micros(data.shifts, codes.machines).select(
+    base = shift_base_micros(_joinable(data), codes.machines).select(
         "shift_log_id", "date_key", "machine_code", "shift_type")
     extra = ["quality_log_id", "shift_log_id"] if keep_ids else []
     return counts.join(base, "shift_log_id").select(

@@ -6,10 +6,11 @@ stop exactly when the largest end among earlier stops is after its start, and
 a later one exactly when the smallest start among later positive-length stops
 is before its end.  Both are prefix/suffix scans.
 
-The scans are distributed: rows are range-partitioned on (group, start, end,
-id), so a very large group is split over many tasks in order.  Each task scans
-its slice; a carry per (group, slice) — one row per slice a group spans —
-brings in what earlier and later slices hold.
+The scans are distributed: a group is cut into slices of fixed length by start
+time, so a very large group is split over many tasks.  Each slice is scanned
+alone; a carry per (group, slice) — one row per slice a group spans — brings in
+what earlier and later slices hold.  The slice follows from the row itself, so
+every plan and every rerun agrees on it.
 """
 
 from __future__ import annotations
@@ -19,24 +20,24 @@ from pyspark.sql import functions as F
 
 
 def overlap_flags(rows: DataFrame, group: str, start: str, end: str, row_id: str,
-                  slices: int | None = None) -> DataFrame:
+                  slice_seconds: int = 600) -> DataFrame:
     """Add ``overlaps_other``: the row shares a positive-length stretch with another row of its group."""
-    spark = rows.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [start, end, row_id]
     positive = F.col(end) > F.col(start)
-    ranged = rows.repartitionByRange(n, group, *order).withColumn("_slice", F.spark_partition_id())
+    # Rows without a start sort first, so they form the first slice.
+    slice_ = F.floor(F.unix_seconds(start) / slice_seconds)
+    sliced = rows.withColumn("_slice", F.coalesce(slice_, F.lit(-1 << 62)))
 
     local = Window.partitionBy(group, "_slice").orderBy(*order)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     after = local.rowsBetween(1, Window.unboundedFollowing)
-    scanned = ranged.withColumn("_prev_end", F.max(end).over(before)).withColumn(
+    scanned = sliced.withColumn("_prev_end", F.max(end).over(before)).withColumn(
         "_next_start", F.min(F.when(positive, F.col(start))).over(after))
 
-    per_slice = ranged.groupBy(group, "_slice").agg(
+    per_slice = sliced.groupBy(group, "_slice").agg(
         F.max(end).alias("_slice_end"),
         F.min(F.when(positive, F.col(start))).alias("_slice_start"))
-    # One row per slice of a group: bounded by the number of slices.
+    # One row per slice of a group: bounded by the length of the group.
     across = Window.partitionBy(group).orderBy("_slice")
     carries = per_slice.select(
         group, "_slice",
@@ -45,7 +46,7 @@ def overlap_flags(rows: DataFrame, group: str, start: str, end: str, row_id: str
         F.min("_slice_start").over(across.rowsBetween(1, Window.unboundedFollowing))
         .alias("_carry_start"))
 
-    joined = scanned.join(carries, [group, "_slice"])
+    joined = scanned.join(carries, [group, "_slice"], "left")
     prev_end = F.greatest("_prev_end", "_carry_end")
     next_start = F.least("_next_start", "_carry_start")
     flag = positive & (F.coalesce(prev_end > F.col(start), F.lit(False))

@@ -17,6 +17,7 @@ from plantmetrics.operators import dimensions as dims
 from plantmetrics.operators import facts
 from plantmetrics.operators.admission import (
     MISSING_SHIFT,
+    REQUIRED,
     broken_rule_names,
     collapse_copies,
 )
@@ -59,6 +60,8 @@ def conform(batch: DataFrame, table: str, now: Column | None = None) -> DataFram
             value = F.col(field.name)
         elif field.name in defaults:
             value = defaults[field.name]
+        elif field.name in REQUIRED[table]:
+            raise LoadError(f"the batch has no column {field.name}, which has no default")
         else:
             value = F.lit(None)
         cols.append(value.cast(field.dataType).alias(field.name))
@@ -69,10 +72,15 @@ def append_staging(log_path: str, table: str, batch: DataFrame,
                    now: Column | None = None) -> int:
     """Append a conformed batch to the stored log at ``log_path``; returns the rows appended.
 
+    A batch that omits a required column or holds a row that breaks a rule of the log raises
+    :class:`LoadError`, and nothing is written.
     Stored files are never rewritten: the append adds new files, which appear
     together when the write job commits.
     """
     conformed = conform(batch, table, now)
+    broken = conformed.select(F.explode(broken_rule_names(table)).alias("rule")).groupBy("rule").count().collect()
+    if broken:
+        raise LoadError("refused batch: " + ", ".join(f"{r['count']} rows break {r['rule']}" for r in broken))
     obs = Observation("appended")
     conformed.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(log_path)
     return int(obs.get["rows"])
@@ -113,7 +121,7 @@ def ingest_staging(warehouse: Warehouse, raw: Staging) -> IngestResult:
         df = raw.get(table)
         tagged = _tag(collapse_copies(df, table), table, shift_ids)
         written[table] = warehouse.write(STAGING, rid, table, tagged, partition_by=["status"])
-        stored = warehouse.spark.read.parquet(warehouse.path(STAGING, rid, table))
+        stored = warehouse.written(STAGING, rid, table)
         if table == "shift_log":
             shift_ids = stored.where(F.col("status") == ADMITTED).select("shift_log_id")
         # Copies dropped = rows sent minus rows kept (one per id).
@@ -243,35 +251,33 @@ def _outside_calendar(df: DataFrame, start: dt.date, end: dt.date) -> Column:
 
 
 def _totals(warehouse: Warehouse, rid: str) -> dict[str, object]:
-    d = warehouse.spark.read.parquet(warehouse.path(FACTS, rid, "downtime")).agg(
+    d = warehouse.written(FACTS, rid, "downtime").agg(
         F.sum("downtime_duration_min")).first()[0]
-    s = warehouse.spark.read.parquet(warehouse.path(FACTS, rid, "scrap")).agg(
+    s = warehouse.written(FACTS, rid, "scrap").agg(
         F.sum("scrap_pieces")).first()[0]
     return {"downtime": d, "scrap": s}
 
 
 def refresh_facts(warehouse: Warehouse, data: facts.Admitted, codes: facts.CodeSets,
                   start: dt.date, end: dt.date, include_oee: bool = True,
-                  now: Column | None = None, fail_after: str | None = None) -> FactRun:
+                  now: Column | None = None) -> FactRun:
     """Rebuild the facts and publish them together, or raise and publish nothing.
 
     With ``include_oee`` the OEE fact is upserted into the previous published
-    one; otherwise the previous OEE fact is carried over unchanged.  The event
+    one; otherwise the previous OEE fact is carried over without writing it again.  The event
     facts are always rebuilt from scratch.  Before publishing, the run fails on
     a repeated OEE grain or on any row dated outside ``start``..``end``.
-    ``fail_after`` names a table after whose write the run stops, as a crash
-    would (used to exercise restarts).
     """
     now = F.current_timestamp() if now is None else now
     rid = new_run_id()
-    spark = warehouse.spark
     written: dict[str, int] = {}
+    carried = []
     grain = ["date_key", "machine_code", "product_code", "shift_type"]
 
     if include_oee:
         # Materialise the new OEE rows once; checks and the merge read them back.
         warehouse.write(FACTS, rid, "_oee_source", facts.oee_by_shift(data, codes))
-        source = spark.read.parquet(warehouse.path(FACTS, rid, "_oee_source"))
+        source = warehouse.written(FACTS, rid, "_oee_source")
         bad = source.agg(
             F.count_if(_outside_calendar(source, start, end)).alias("outside"),
             (F.count(F.lit(1)) - F.count_distinct(*grain)).alias("repeated")).first()
@@ -279,21 +285,17 @@ def refresh_facts(warehouse: Warehouse, data: facts.Admitted, codes: facts.CodeS
             raise LoadError(f"{bad['repeated']} OEE rows repeat a grain; nothing was published")
         if bad["outside"]:
             raise LoadError(f"{bad['outside']} OEE rows are dated outside the calendar")
-        oee = upsert_oee(warehouse.read(FACTS, "oee"), source, now)
-    else:
-        oee = warehouse.read(FACTS, "oee")
-    if oee is not None:
-        written["oee"] = warehouse.write(FACTS, rid, "oee", oee)
-    if fail_after == "oee":
-        raise LoadError("run stopped after writing the OEE fact; nothing was published")
+        written["oee"] = warehouse.write(FACTS, rid, "oee", upsert_oee(warehouse.read(FACTS, "oee"), source, now))
+    elif previous := warehouse.record(FACTS, "oee"):
+        carried.append(previous)
 
     for name, df in _event_facts(data, codes).items():
         written[name] = warehouse.write(FACTS, rid, name, df)
-        stored = spark.read.parquet(warehouse.path(FACTS, rid, name))
+        stored = warehouse.written(FACTS, rid, name)
         outside = stored.where(_outside_calendar(stored, start, end)).limit(1).count()
         if outside:
             raise LoadError(f"{name} fact rows are dated outside the calendar")
-    warehouse.commit(FACTS, rid, written)
+    warehouse.commit(FACTS, rid, written, carried=carried)
     return FactRun(rid, written, _totals(warehouse, rid))
 
 

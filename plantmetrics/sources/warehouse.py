@@ -7,22 +7,29 @@ commit record per table to ``<root>/<area>/_commits`` *after* all of them are
 written.  Readers take the newest committed run.  A run that fails part way
 leaves an uncommitted folder that no reader ever sees; a restart simply
 writes a new run.  One writer per area is assumed.
+
+Each commit record keeps the table's schema, so a table without rows, which may
+have no file, reads as an empty one, and names the run that wrote the files, so
+a run can carry an unchanged table over without writing it again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plantmetrics.session import ensure_checkpoint_dir
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "run_id string, table_name string, row_count long, committed_at timestamp"
+COMMIT_SCHEMA = ("run_id string, table_name string, row_count long, committed_at timestamp, "
+                 "written_in string, table_schema string")
 AREAS = ("staging", "dimensions", "facts")
 
 
@@ -37,6 +44,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _schemas: dict[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
@@ -67,14 +75,33 @@ class Warehouse:
         writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(area, run_id, table))
+        path = self.path(area, run_id, table)
+        writer.parquet(path)
+        self._schemas[path] = df.schema.json()
         return int(obs.get["rows"])
 
+    def written(self, area: str, run_id: str, table: str) -> DataFrame:
+        """A table that this warehouse object has written, whether or not its run is committed."""
+        path = self.path(area, run_id, table)
+        return self._open(path, self._schemas[path])
+
+    def _open(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
+
+    def record(self, area: str, table: str, run_id: str | None = None) -> Row | None:
+        """Commit record of ``table`` in a run (the newest by default), or None if the run has no such table."""
+        rid = run_id or self.latest(area)
+        return self.commits(area).where((F.col("run_id") == rid) & (F.col("table_name") == table)).first()
+
     def commit(self, area: str, run_id: str, counts: dict[str, int],
-               committed_at: dt.datetime | None = None) -> None:
-        """Publish run ``run_id`` of ``area``: append its commit records."""
+               committed_at: dt.datetime | None = None, carried: list[Row] | None = None) -> None:
+        """Publish run ``run_id`` of ``area``: append its commit records.
+
+        ``carried`` are records of earlier runs whose tables belong to this run unchanged.
+        """
         stamp = committed_at or dt.datetime.now(dt.timezone.utc)
-        rows = [(run_id, t, int(n), stamp) for t, n in counts.items()]
+        rows = [(run_id, t, int(n), stamp, run_id, self._schemas.get(self.path(area, run_id, t))) for t, n in counts.items()]
+        rows += [(run_id, r["table_name"], r["row_count"], stamp, r["written_in"], r["table_schema"]) for r in carried or []]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/{area}/{COMMITS}")
 
     def commits(self, area: str) -> DataFrame:
@@ -86,10 +113,8 @@ class Warehouse:
 
     def read(self, area: str, table: str, run_id: str | None = None) -> DataFrame | None:
         """Table ``table`` of a committed run (the newest by default), or None."""
-        rid = run_id or self.latest(area)
-        if rid is None:
-            return None
-        return self.spark.read.parquet(self.path(area, rid, table))
+        found = self.record(area, table, run_id)
+        return found and self._open(self.path(area, found["written_in"], table), found["table_schema"])
 
     def published_counts(self, area: str, run_id: str | None = None) -> DataFrame | None:
         """Commit records (table and row count) of a committed run."""

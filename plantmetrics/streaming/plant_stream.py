@@ -4,7 +4,7 @@ The four logs are read as one Structured Streaming query (a union of four
 file streams), so one writer sees every arrival in order.  Each micro-batch:
 
 1. lands its rows as received, copies included, under ``received/<log>``,
-   partitioned by batch and by a hash bucket of ``shift_log_id``;
+   partitioned by batch and by a range of ``shift_log_id``;
 2. records the shifts it touched;
 3. recomputes the OEE, downtime and scrap rows of exactly those shifts from
    everything received so far and stores them as that batch's version;
@@ -20,8 +20,8 @@ different batches still count once.
 Every output of batch *k* is written to folders named by *k* and overwritten
 if the batch is replayed after a restart, and reads of earlier state only look
 at batches before *k*; with the query's checkpoint this makes each batch take
-effect exactly once.  Reads of the received rows join on the hash bucket, so
-dynamic partition pruning reads only the buckets of the touched shifts.
+effect exactly once.  Shift ids follow time, so a batch touches few ranges of
+them, and reads of received rows and earlier versions open only those ranges.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plantmetrics.operators import facts
 from plantmetrics.operators import reports as R
@@ -41,8 +42,9 @@ from plantmetrics.sources.tables import Staging
 FACT_NAMES = ("oee", "downtime", "scrap")
 
 
-def shift_bucket(buckets: int):
-    return F.pmod(F.xxhash64("shift_log_id"), F.lit(buckets)).cast("int")
+def shift_range(size: int):
+    """Number of the range of ``size`` ids that a shift belongs to; -1 without an id."""
+    return F.coalesce(F.floor(F.col("shift_log_id") / size), F.lit(-1)).cast("long")
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class StreamStore:
 
     spark: SparkSession
     root: str
-    buckets: int = 16
+    range_size: int = 1_000
 
     def received(self, table: str) -> str:
         return f"{self.root}/received/{table}"
@@ -71,19 +73,21 @@ class StreamStore:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def _read(self, path: str) -> DataFrame | None:
-        """The table at ``path``, or None while no batch has written it."""
+    def _read(self, path: str, schema: StructType | None = None) -> DataFrame | None:
+        """The table at ``path``, or None while no batch has written it; any other failure is raised."""
         try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def received_rows(self, table: str, before: int | None = None) -> DataFrame:
         """Rows of ``table`` as received (copies included), optionally only of batches ``< before``."""
-        df = self._read(self.received(table))
+        schema = StructType([*SCHEMAS[table].fields]).add("batch_id", "long").add("shift_range", "long")
+        df = self._read(self.received(table), schema)
         if df is None:
-            df = self.spark.createDataFrame([], SCHEMAS[table]).withColumn(
-                "batch_id", F.lit(0).cast("long")).withColumn("shift_bucket", F.lit(0))
+            df = self.spark.createDataFrame([], schema)
         if before is not None:
             df = df.where(F.col("batch_id") < before)
         return df
@@ -162,18 +166,18 @@ class FactMaintainer:
         store = self.store
         for table in STAGING_LOGS:
             rows = batch.where(F.col("table_name") == table).select(*SCHEMAS[table].fieldNames())
-            (rows.withColumn("shift_bucket", shift_bucket(store.buckets))
-             .write.mode("overwrite").partitionBy("shift_bucket")
+            (rows.withColumn("shift_range", shift_range(store.range_size))
+             .write.mode("overwrite").partitionBy("shift_range")
              .parquet(f"{store.received(table)}/batch_id={batch_id}"))
         touched = batch.select("shift_log_id").where(F.col("shift_log_id").isNotNull()).distinct()
-        (touched.withColumn("shift_bucket", shift_bucket(store.buckets))
+        (touched.withColumn("shift_range", shift_range(store.range_size))
          .write.mode("overwrite").parquet(f"{store.touched}/batch_id={batch_id}"))
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         spark = store.spark
         touched = bounded_broadcast(spark.read.parquet(f"{store.touched}/batch_id={batch_id}"))
-        keys = ["shift_bucket", "shift_log_id"]
+        keys = ["shift_range", "shift_log_id"]
 
         def of_touched(table: str) -> DataFrame:
             rows = store.received_rows(table).where(F.col("batch_id") <= batch_id)
@@ -190,9 +194,9 @@ class FactMaintainer:
             previous_down = previous_down.join(touched.select("shift_log_id"), "shift_log_id",
                                                "left_semi")
         for name, df in built.items():
-            (df.withColumn("shift_bucket", shift_bucket(store.buckets))
-             .write.mode("overwrite").partitionBy("shift_bucket")
-             .parquet(f"{store.version(name)}/batch_id={batch_id}"))
+            (df.withColumn("shift_range", shift_range(store.range_size))
+             # Not partitioned, so that a version without rows still has a file with the columns.
+             .write.mode("overwrite").parquet(f"{store.version(name)}/batch_id={batch_id}"))
         fresh = spark.read.parquet(f"{store.version('downtime')}/batch_id={batch_id}")
         self._update_totals(batch_id, _unplanned_totals(fresh),
                             _unplanned_totals(previous_down))

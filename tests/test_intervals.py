@@ -19,11 +19,11 @@ def brute(rows):
     return out
 
 
-def run(spark, rows, slices):
+def run(spark, rows, seconds):
     df = spark.createDataFrame(
         [(i, g, T0 + dt.timedelta(seconds=s), T0 + dt.timedelta(seconds=e)) for i, g, s, e in rows],
         "id long, grp long, s timestamp, e timestamp")
-    got = overlap_flags(df, "grp", "s", "e", "id", slices=slices).collect()
+    got = overlap_flags(df, "grp", "s", "e", "id", slice_seconds=seconds).collect()
     return {r.id: r.overlaps_other for r in got}
 
 
@@ -38,7 +38,18 @@ def test_matches_pairs(spark, items, slices):
 
 
 def test_hot_group_split_over_slices(spark):
-    # One group holds most rows, so it spans every slice of the range partitioning.
+    # One group holds most rows and spans many slices of its time.
     rows = [(i, 0, 10 * i, 10 * i + 10) for i in range(300)]
     rows += [(300, 0, 2995, 3005), (301, 1, 0, 5), (302, 0, 500, 500)]
     assert run(spark, rows, 6) == brute(rows)
+
+
+def test_no_row_is_lost_without_shuffle_reuse(spark):
+    rows = spark.range(120_000).selectExpr(
+        "id", "id % 7 AS grp", "timestamp_seconds(id) AS s", "timestamp_seconds(id + 7) AS e", "'x' AS extra")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        flagged = overlap_flags(rows, "grp", "s", "e", "id")
+        assert flagged.count() == 120_000 and flagged.where("overlaps_other").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")

@@ -133,3 +133,51 @@ def test_upsert_job_rerun_matches_fact(spark):
     want = fact_jobs.oee_by_shift(spark, folder)
     got = fact.select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("log", ["shifts", "stops", "runs", "counts"])
+def test_load_survives_an_empty_log(spark, log):
+    wh = Warehouse.scratch(spark, "test")
+    run = load(spark, wh, golden.staging(spark, **{log: []}))
+    facts_left = {"shifts": (), "stops": ("oee", "scrap"), "runs": ("downtime", "scrap"), "counts": ("oee", "downtime")}
+    assert {name for name, n in run.counts.items() if n} == set(facts_left[log])
+
+
+def test_purge_of_all_shifts(spark):
+    wh = Warehouse.scratch(spark, "test")
+    load(spark, wh)
+    L.purge_shifts(wh, L.admitted_staging(wh).shift_log)
+    assert all(df.isEmpty() for _, df in L.admitted_staging(wh).items())
+
+
+def test_event_refresh_carries_oee_files_over(spark):
+    wh = Warehouse.scratch(spark, "test")
+    first = load(spark, wh)
+    codes = facts.code_sets(golden.masters(spark))
+    L.refresh_facts(wh, L.staged_inputs(wh), codes, START, END, include_oee=False)
+    assert wh.latest(L.FACTS) != first.run_id
+    assert wh.record(L.FACTS, "oee").written_in == first.run_id
+    assert wh.read(L.FACTS, "oee").count() == len(golden.EXPECTED_OEE)
+
+
+def test_append_refuses_bad_batches(spark, tmp_path):
+    log = str(tmp_path / "quality_log")
+    rows = golden.staging(spark).quality_log
+    for batch in (rows.drop("product_code"), rows.withColumn("good_pieces", F.lit(-1)),
+                  rows.withColumn("shift_log_id", F.lit(None))):
+        with pytest.raises(L.LoadError):
+            L.append_staging(log, "quality_log", batch)
+    assert not (tmp_path / "quality_log").exists()
+
+
+def test_shift_calendar_is_utc_in_any_session(spark):
+    from plantmetrics.operators.dimensions import shift_calendar
+    day = dt.date(2026, 2, 1)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = shift_calendar(golden.masters(spark).machine_master.where("machine_code = 'M1'"), day, day).selectExpr(
+            "shift_type", "unix_seconds(shift_start_time) - 1769904000 AS s", "unix_seconds(shift_end_time) - 1769904000 AS e").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted((r[0], r.s // 3600, r.e // 3600) for r in got) == [
+        ("SHIFT_1", 6, 14), ("SHIFT_2", 14, 22), ("SHIFT_3", 22, 30)]
