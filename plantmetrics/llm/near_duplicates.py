@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantmetrics.llm.shingles import shingle_hashes
@@ -18,6 +18,7 @@ SHINGLE_WORDS, PERCENT = 5, 80
 # Shingles in at least COMMON documents are ranked last, as far as the COMMON_LIMIT most frequent
 # ones reach.  The ranking decides how many candidates there are, never which links are found.
 COMMON, COMMON_LIMIT = 20, 1_000_000
+SIGNATURE_BITS = 1024
 
 
 def prefix_size(n: int, percent: int) -> int:
@@ -103,6 +104,91 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _prefix(n: str, percent: int) -> Column:
+    """:func:`prefix_size` as a column expression."""
+    return F.col(n) - F.floor((percent * F.col(n) + 99) / 100) + 1
+
+
+def _ordered(a: str, b: str) -> tuple[Column, Column]:
+    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
+
+
+def _hub_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """For each group, the one hub it meets in most of its prefix, as set ids (a, b).
+
+    The hub of a shingle is the group whose prefix is most shared by others.  Among edited
+    copies that is the original, which is closer to each of them than they are to each other.
+    """
+    often = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"))
+    shared = stored(postings.join(often, "shingle").groupBy("group_id").agg(F.sum("often").alias("shared")), "shared")
+    scored = postings.join(shared, "group_id")
+    hubs = stored(scored.groupBy("shingle").agg(F.max(F.struct("shared", "group_id")).alias("hub")), "hubs")
+    votes = postings.join(hubs, "shingle").where(F.col("group_id") != F.col("hub.group_id")).groupBy(
+        "group_id", F.col("hub.group_id").alias("hub")).count()
+    best = votes.groupBy("group_id").agg(F.max(F.struct("count", "hub")).alias("best"))
+    near = best.join(groups, "group_id").where(F.col("best.count") * 4 >= _prefix("n", percent)).select(
+        F.col("best.hub").alias("group_id"), F.col("first").alias("left"))
+    return near.join(groups, "group_id").select(*_ordered("left", "first"))
+
+
+def _open_pairs(postings: DataFrame, members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """All candidates (a, b) whose components still differ.
+
+    Of the shingles before the end of the shorter prefix, two sets share at most those found in
+    both prefixes; with all that follow they must still reach the threshold.
+    """
+    named = stored(members.join(labels, "set_id", "left").select(
+        "group_id", "set_id", "n", F.coalesce("component", "set_id").alias("component")), "named")
+
+    def across(rows: DataFrame) -> DataFrame:
+        # Those outside the largest component by id meet all others, so one large component never meets itself.
+        top = stored(rows.groupBy("key").agg(F.max("component").alias("top"), F.min("component").alias("low"))
+                     .where("low <> top").select("key", "top"), "open")
+        rest = stored(rows.join(top, "key"), "across")
+        left = rest.where("component <> top").select("key", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
+        right = rest.select("key", "top", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
+        alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+        return left.join(right, "key").where(alike & (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("top")) | (F.col("a") < F.col("b"))))
+
+    by_shingle = postings.select(F.col("shingle").alias("key"), "group_id").join(named, "group_id").select("key", "set_id", "n", "component")
+    met = across(by_shingle).groupBy("a", "b", "n_a", "n_b").count()
+    beyond = F.greatest(F.col("n_a") - _prefix("n_a", percent), F.col("n_b") - _prefix("n_b", percent))
+    met = met.where((100 + percent) * (F.col("count") + beyond) >= percent * (F.col("n_a") + F.col("n_b")))
+    by_group = across(named.withColumnRenamed("group_id", "key"))
+    return met.select(*_ordered("a", "b")).union(by_group.select(*_ordered("a", "b"))).distinct()
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures allow enough shared shingles.
+
+    Each differing bit of two signatures needs a shingle that only one of the sets has, so the bits
+    bound the overlap from above; a pair that is left out can't be linked.
+    """
+    marks = bounded_broadcast(sets.select("set_id", "n", "signature"))
+    both = pairs.join(marks.toDF("a", "n_a", "x"), "a").join(marks.toDF("b", "n_b", "y"), "b")
+    bits = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    # Overlap k of sets with sum m links them when (100 + percent) * k >= percent * m, and k <= (m - bits) / 2.
+    total = F.col("n_a") + F.col("n_b")
+    return stored(both.where((100 + percent) * (total - bits) >= 2 * percent * total).select("a", "b"), "plausible-pairs")
+
+
+def _sets(docs: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Shingles of the sets in ``pairs``, each read again from one of its documents."""
+
+    @F.pandas_udf("shingles array<long>, signature array<long>")
+    def read(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_hashes(t) for t in texts]
+        odd = [np.bincount((s % SIGNATURE_BITS).astype(np.int64), minlength=SIGNATURE_BITS) % 2 == 1 for s in sets]
+        return pd.DataFrame({"shingles": pd.Series([s.view(np.int64) for s in sets], dtype=object),
+                             "signature": pd.Series([np.packbits(bits).view(np.int64) for bits in odd], dtype=object)})
+
+    ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
+    chosen = bounded_broadcast(stored(members.join(ids, "set_id").select("doc", "set_id"), "chosen"))
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
+    found = texts.join(chosen, "doc").select("set_id", read("text").alias("set")).select("set_id", "set.*")
+    return stored(found.withColumn("n", F.size("shingles")).dropDuplicates(["set_id"]), "sets")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components of documents (doc_id, text) linked by similar shingle sets.
 
@@ -112,57 +198,28 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     with nothing.  Repeated rows repeat their result.
 
     Documents whose prefix and set size agree form a group, and candidates are sought between
-    groups.  Each group is compared with the lowest and highest group that shares one of its prefix
-    shingles, which joins large clusters of copies without all their pairs.  Then only candidates
-    from different components are compared, so no link between components is lost.
+    groups.  Each group is first compared with one hub, which joins large clusters of copies without
+    all their pairs.  Then all candidates from different components are compared, so no link
+    between components is lost.
     """
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(common_shingles(docs, percent))
     rows = stored(prefixes(docs, common, percent), "prefixes")
     postings = rows.select("group_id", F.explode_outer("prefix").alias("shingle")).where(F.col("shingle").isNotNull())
     shared = stored(postings.groupBy("shingle").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-                    .where("low <> high"), "shared-shingles")
+                    .where("low <> high").select("shingle"), "shared-shingles")
     postings = stored(postings.join(shared, "shingle").distinct(), "postings")
-
-    members = stored(rows.where(F.col("n") > 0).groupBy("group_id", "set_id").agg(
+    members = stored(rows.where(F.col("n") > 0).groupBy("group_id", "set_id", "n").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("doc")), "members")
-    first = members.groupBy("group_id").agg(F.min("set_id").alias("first"), F.count(F.lit(1)).alias("sets"))
-    first = stored(first, "groups")
-    hubs = postings.select("group_id", F.explode(F.array("low", "high")).alias("hub")).where("group_id <> hub").distinct()
-    pairs = (hubs.join(first.select("group_id", F.col("first").alias("a")), "group_id")
-             .join(first.select(F.col("group_id").alias("hub"), F.col("first").alias("b")), "hub").select("a", "b"))
-    within = members.join(first.where("sets > 1"), "group_id").where("set_id <> first").select(
-        F.col("first").alias("a"), F.col("set_id").alias("b"))
-    pairs = stored(pairs.union(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-
-    # Only sets that can meet another are read again, each from one of its documents.
-    meeting = postings.select("group_id").union(first.where("sets > 1").select("group_id")).distinct()
-    chosen = members.join(meeting, "group_id").select(F.col("doc"), "set_id")
-
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(t).view(np.int64) for t in texts], dtype=object)
-
-    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
-    sets = texts.join(bounded_broadcast(chosen), "doc").select("set_id", shingles("text").alias("shingles"))
-    sets = stored(sets.select("set_id", F.size("shingles").alias("n"), "shingles").dropDuplicates(["set_id"]), "sets")
+    groups = stored(members.groupBy("group_id", "n").agg(F.min("set_id").alias("first")), "groups")
 
-    links = stored(similar(pairs, sets, percent), "links")
+    within = members.join(groups.select("group_id", "first"), "group_id").where("set_id <> first")
+    pairs = stored(_hub_pairs(postings, groups, percent).union(within.select(*_ordered("first", "set_id"))).distinct(), "pairs")
+    links = stored(similar(pairs, _sets(docs, members, pairs), percent), "links")
     labels = components(links)
-    # What is left: candidates whose components differ.  Per shingle, those outside the lowest component meet all others.
-    named = members.join(labels, "set_id", "left").select(
-        "group_id", "set_id", F.coalesce("component", "set_id").alias("component"))
-    spread = postings.select("shingle", "group_id").join(named, "group_id").select("shingle", "set_id", "component")
-    own = first.where("sets > 1").select("group_id").join(named, "group_id").select(
-        F.col("group_id").alias("shingle"), "set_id", "component")
-    spread = stored(spread.union(own), "spread")
-    low = stored(spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low <> high").select("shingle", "low"), "open-shingles")
-    open_ = spread.join(low, "shingle")
-    outside = open_.where("component <> low").select("shingle", F.col("set_id").alias("a"), F.col("component").alias("of_a"))
-    rest = (outside.join(open_.select("shingle", F.col("set_id").alias("b"), F.col("component").alias("of_b")), "shingle")
-            .where("of_a <> of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = stored(similar(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent), "links")
+    rest = stored(_open_pairs(postings, members, labels, percent).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
+    sets = _sets(docs, members, rest)
+    more = stored(similar(_plausible(rest, sets, percent), sets, percent), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
 
