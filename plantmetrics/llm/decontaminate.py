@@ -49,7 +49,7 @@ def _short_prints(size: int) -> Column:
     def entry(value: Column, i: Column) -> Column:
         return F.struct(value.alias("print"), i.alias("at"), F.lit(size).alias("span"), F.array(value).alias("windows"))
 
-    runs = over_runs("words", range(size), F.xxhash64) if size > 1 else F.transform("words", F.xxhash64)
+    runs = over_runs("words", range(size), F.xxhash64) if size > 1 else F.transform("words", lambda w: F.xxhash64(w))
     return F.transform(runs, entry).cast(f"array<{PRINT}>")
 
 
