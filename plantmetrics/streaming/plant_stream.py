@@ -21,7 +21,7 @@ Every output of batch *k* is written to folders named by *k* and overwritten
 if the batch is replayed after a restart, and reads of earlier state only look
 at batches before *k*; with the query's checkpoint this makes each batch take
 effect exactly once.  Shift ids follow time, so a batch touches few ranges of
-them, and reads of received rows and earlier versions open only those ranges.
+them, and reads of received rows open only those ranges.
 """
 
 from __future__ import annotations
