@@ -26,19 +26,18 @@ def prefix_size(n: int, percent: int) -> int:
     return n - (percent * n + 99) // 100 + 1
 
 
-def common_shingles(docs: DataFrame, percent: int) -> np.ndarray:
+def common_shingles(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of shingles that many documents share, at most COMMON_LIMIT of them.
 
-    Every document counts its lowest shingles by hash: half as many again as its prefix has, and
-    at least 64, which is as far as the prefix moves when common ones are ranked last.
+    Every document counts its whole set.  If a passage were counted in part, the rest of it would
+    look rare, and all documents that share it would meet there.
     """
 
     @F.pandas_udf("array<long>")
-    def lowest(texts: pd.Series) -> pd.Series:
-        sets = map(shingle_hashes, texts)
-        return pd.Series([s[:max(64, prefix_size(len(s), percent) * 3 // 2)].view(np.int64) for s in sets], dtype=object)
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_hashes(t).view(np.int64) for t in texts], dtype=object)
 
-    counts = docs.select(F.explode_outer(lowest("text")).alias("shingle")).groupBy("shingle").count()
+    counts = docs.select(F.explode_outer(shingles("text")).alias("shingle")).groupBy("shingle").count()
     top = (counts.where((F.col("count") >= COMMON) & F.col("shingle").isNotNull())
            .orderBy(F.desc("count"), "shingle").limit(COMMON_LIMIT).select("shingle").toPandas())
     return np.sort(top["shingle"].to_numpy(np.int64, copy=True).view(np.uint64))
@@ -134,8 +133,8 @@ def _hub_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFram
 def _open_pairs(postings: DataFrame, members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """All candidates (a, b) whose components still differ.
 
-    Of the shingles before the end of the shorter prefix, two sets share at most those found in
-    both prefixes; with all that follow they must still reach the threshold.
+    All sets rank their shingles in one order.  From the first one that two sets share, each must
+    have enough left to reach the threshold, so later meetings alone make no candidate.
     """
     named = stored(members.join(labels, "set_id", "left").select(
         "group_id", "set_id", "n", F.coalesce("component", "set_id").alias("component")), "named")
@@ -145,17 +144,17 @@ def _open_pairs(postings: DataFrame, members: DataFrame, labels: DataFrame, perc
         top = stored(rows.groupBy("key").agg(F.max("component").alias("top"), F.min("component").alias("low"))
                      .where("low <> top").select("key", "top"), "open")
         rest = stored(rows.join(top, "key"), "across")
-        left = rest.where("component <> top").select("key", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
-        right = rest.select("key", "top", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
-        alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+        left = rest.where("component <> top").select(
+            "key", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"), F.col("component").alias("of_a"))
+        right = rest.select(
+            "key", "top", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("left").alias("left_b"), F.col("component").alias("of_b"))
+        alike = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
         return left.join(right, "key").where(alike & (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("top")) | (F.col("a") < F.col("b"))))
 
-    by_shingle = postings.select(F.col("shingle").alias("key"), "group_id").join(named, "group_id").select("key", "set_id", "n", "component")
-    met = across(by_shingle).groupBy("a", "b", "n_a", "n_b").count()
-    beyond = F.greatest(F.col("n_a") - _prefix("n_a", percent), F.col("n_b") - _prefix("n_b", percent))
-    met = met.where((100 + percent) * (F.col("count") + beyond) >= percent * (F.col("n_a") + F.col("n_b")))
-    by_group = across(named.withColumnRenamed("group_id", "key"))
-    return met.select(*_ordered("a", "b")).union(by_group.select(*_ordered("a", "b"))).distinct()
+    by_shingle = postings.select(F.col("shingle").alias("key"), "group_id", "place").join(named, "group_id").select(
+        "key", "set_id", "n", (F.col("n") - F.col("place")).alias("left"), "component")
+    by_group = named.select(F.col("group_id").alias("key"), "set_id", "n", F.col("n").alias("left"), "component")
+    return across(by_shingle).select(*_ordered("a", "b")).union(across(by_group).select(*_ordered("a", "b"))).distinct()
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -203,9 +202,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     between components is lost.
     """
     spark = docs.sparkSession
-    common = spark.sparkContext.broadcast(common_shingles(docs, percent))
+    common = spark.sparkContext.broadcast(common_shingles(docs))
     rows = stored(prefixes(docs, common, percent), "prefixes")
-    postings = rows.select("group_id", F.explode_outer("prefix").alias("shingle")).where(F.col("shingle").isNotNull())
+    postings = rows.select("group_id", F.posexplode_outer("prefix").alias("place", "shingle")).where(F.col("shingle").isNotNull())
     shared = stored(postings.groupBy("shingle").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
                     .where("low <> high").select("shingle"), "shared-shingles")
     postings = stored(postings.join(shared, "shingle").distinct(), "postings")

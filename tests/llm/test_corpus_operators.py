@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+from itertools import combinations
 
 import pytest
 from conftest import sample_dir
 from plantmetrics.llm import chat, decontaminate, exact_dedup, language, licenses, mixing, near_duplicates, secrets, tokens, warc
+from plantmetrics.llm.shingles import shingle_hashes
 from pyspark.sql import functions as F
 
 WORDS = [f"w{i}" for i in range(200)]
@@ -91,6 +94,26 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).isEmpty()
 
 
+def test_near_duplicates_in_a_group_of_edited_copies(spark):
+    """Copies of one text with more and more words replaced: many share most shingles, but not all pairs link."""
+    rng = random.Random(5)
+    texts = []
+    for i in range(120):
+        words = WORDS[:150]
+        for place in rng.sample(range(150), i % 9):
+            words[place] = f"edit{i}x{place}"
+        texts.append(" ".join(words))
+    sets = [set(map(int, shingle_hashes(t))) for t in texts]
+    want = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((want[a], want[b]))
+            want = [low if c == high else c for c in want]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == want
+    assert 1 < len(set(want)) < len(texts)
+
+
 def test_contamination_by_long_and_short_items(spark, docs, nothing):
     items = spark.createDataFrame([(1, " ".join(WORDS[20:35])), (2, "No Id"), (3, None), (4, " ".join(WORDS[:9] + ["z"] * 9)),
                                    (5, "license")], "item_id long, text string")
