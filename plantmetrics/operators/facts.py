@@ -235,17 +235,17 @@ def _joinable(data: Admitted) -> DataFrame:
     return data.shifts if data.unplaced_shifts is None else data.unplaced_shifts
 
 
-def downtime_fact(data: Admitted, codes: CodeSets, keep_ids: bool = False) -> DataFrame:
+def downtime_fact(data: Admitted, codes: CodeSets, keep_ids: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per admitted stop of positive length on a known machine and reason.
 
     A bag: equal rows are all kept.  Stops of shifts without production count.
-    The planned flag is the stop's own.
+    The planned flag is the stop's own.  ``also`` names further columns of the stop to keep.
     """
     stops = data.stops.where(F.col("end_time") > F.col("start_time")).join(
         codes.reasons, "downtime_reason_code", "left_semi")
     base = shift_base_micros(_joinable(data), codes.machines).select(
         "shift_log_id", "date_key", "machine_code", "shift_type")
-    extra = ["downtime_event_id", "shift_log_id"] if keep_ids else []
+    extra = [*(["downtime_event_id", "shift_log_id"] if keep_ids else []), *also]
     return stops.join(base, "shift_log_id").select(
         *extra,
         "date_key", "machine_code", F.col("downtime_reason_code").alias("reason_code"),

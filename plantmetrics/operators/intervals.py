@@ -53,3 +53,26 @@ def overlap_flags(rows: DataFrame, group: str, start: str, end: str, row_id: str
                        | F.coalesce(next_start < F.col(end), F.lit(False)))
     return joined.withColumn("overlaps_other", flag).drop(
         "_slice", "_prev_end", "_next_start", "_carry_end", "_carry_start")
+
+
+def covered_micros(rows: DataFrame, group: str, start: str, end: str, marked: str,
+                   slice_seconds: int = 600) -> DataFrame:
+    """Per group: ``covered_us``, the time under at least one row, and ``marked_us``, that under a ``marked`` one.
+
+    Ordered by start, a row adds what reaches past the largest end before it.  Rows must end after they start.
+    """
+    sliced = rows.withColumn("_slice", F.floor(F.unix_seconds(start) / slice_seconds))
+    before = Window.partitionBy(group, "_slice").orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    ends = {"_any": F.col(end), "_marked": F.when(F.col(marked), F.col(end))}
+    scanned = sliced.withColumns({name: F.max(value).over(before) for name, value in ends.items()})
+    per_slice = sliced.groupBy(group, "_slice").agg(*(F.max(value).alias(name) for name, value in ends.items()))
+    carries = per_slice.select(group, "_slice", *(F.max(name).over(across).alias(f"{name}_carry") for name in ends))
+
+    def added(name: str):
+        reached = F.greatest(start, name, f"{name}_carry")
+        return F.greatest(F.unix_micros(end) - F.unix_micros(reached), F.lit(0))
+
+    return scanned.join(carries, [group, "_slice"]).groupBy(group).agg(
+        F.sum(added("_any")).alias("covered_us"),
+        F.coalesce(F.sum(F.when(F.col(marked), added("_marked"))), F.lit(0)).alias("marked_us"))

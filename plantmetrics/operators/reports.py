@@ -184,10 +184,11 @@ def hierarchy_rollup(fact: DataFrame, machines: DataFrame) -> DataFrame:
     Columns below a row's level are null; the level comes from ``grouping_id``,
     so a null name in the data is never mistaken for a subtotal.
     """
-    tagged = fact.join(machines.select(*HIERARCHY), "machine_code")
-    aggs = [mean4(c).alias(n) for n, c in FACTORS.items()]
+    # Only one row per machine is repeated for the five levels, not the fact.
+    tagged = mean_parts(fact, ["machine_code"], list(FACTORS)).join(machines.select(*HIERARCHY), "machine_code")
+    aggs = [parts_mean(n).alias(n) for n in FACTORS]
     rolled = tagged.rollup(*HIERARCHY).agg(
-        *aggs, F.count(F.lit(1)).alias("row_count"), F.grouping_id().alias("_gid"))
+        *aggs, F.sum("row_count").alias("row_count"), F.grouping_id().alias("_gid"))
     # grouping_id has one bit per rollup column, set when the column is rolled away.
     level = F.when(F.col("_gid") == 15, "total").when(F.col("_gid") == 7, "plant").when(
         F.col("_gid") == 3, "workshop").when(F.col("_gid") == 1, "line").otherwise("machine")

@@ -12,11 +12,11 @@ import pandas as pd
 import pytest
 
 from conftest import duck, sample_dir
-from plantmetrics.plans import checks, facts, loads, reports
+from plantmetrics.plans import analysis, checks, facts, loads, reports
 from plantmetrics.plans.reference_sql import reference_names, reference_sql
 
 JOBS = {}
-for module in (facts, reports, checks, loads):
+for module in (facts, reports, checks, loads, analysis):
     for name in reference_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
