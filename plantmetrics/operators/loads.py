@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from plantmetrics.operators.admission import (
     broken_rule_names,
     collapse_copies,
 )
+from plantmetrics.operators.keys import bounded_broadcast
 from plantmetrics.sources.schemas import SCHEMAS, STAGING_LOGS
 from plantmetrics.sources.tables import Masters, Staging
 from plantmetrics.sources.warehouse import Warehouse, new_run_id
@@ -120,17 +122,14 @@ def ingest_staging(warehouse: Warehouse, raw: Staging) -> IngestResult:
     for table in STAGING_LOGS:
         df = raw.get(table)
         tagged = _tag(collapse_copies(df, table), table, shift_ids)
-        written[table] = warehouse.write(STAGING, rid, table, tagged, partition_by=["status"])
-        stored = warehouse.written(STAGING, rid, table)
+        admitted = Observation()
+        written[table] = warehouse.write(STAGING, rid, table, tagged.observe(
+            admitted, F.count_if(F.col("status") == ADMITTED).alias("rows")), partition_by=["status"])
         if table == "shift_log":
-            shift_ids = stored.where(F.col("status") == ADMITTED).select("shift_log_id")
-        # Copies dropped = rows sent minus rows kept (one per id).
-        sent = df.count()
-        by_status = stored.groupBy().agg(
-            F.count_if(F.col("status") == ADMITTED).alias("admitted"),
-            F.count_if(F.col("status") == REFUSED).alias("refused")).first()
-        stats.append((table, by_status["admitted"], by_status["refused"],
-                      sent - written[table]))
+            shift_ids = warehouse.written(STAGING, rid, table).where(F.col("status") == ADMITTED).select("shift_log_id")
+        kept = int(admitted.get["rows"])
+        # Copies dropped = rows sent minus rows kept (one per id); Parquet footers hold the rows sent.
+        stats.append((table, kept, written[table] - kept, df.count() - written[table]))
     warehouse.commit(STAGING, rid, written)
     out = spark.createDataFrame(
         stats, "table_name string, admitted_rows long, refused_rows long, repeated_copies long")
@@ -166,6 +165,35 @@ def purge_shifts(warehouse: Warehouse, shift_ids: DataFrame) -> str:
     return rid
 
 
+def load_batches(warehouse: Warehouse, raw: Staging) -> DataFrame:
+    """Publish the raw logs in batches of one machine and day, each stored whole or refused whole.
+
+    A batch is refused when any of its rows breaks a row rule.  Children that name no shift belong to no batch and
+    are not stored.  Returns one row per batch: ids per log, ``broken_rows``, the ``broken_rules`` and ``stored``.
+    """
+    rid = new_run_id()
+    tagged = {t: collapse_copies(raw.get(t), t).withColumn("broken_rules", broken_rule_names(t)) for t in STAGING_LOGS}
+    batch = ["machine_code", "shift_date"]
+    shifts = tagged["shift_log"].select("shift_log_id", *batch)
+    # Each log is reduced to one row per shift before it meets the shifts.
+    per_shift = [rows.groupBy("shift_log_id").agg(
+        F.count(F.lit(1)).alias(t), F.count_if(F.size("broken_rules") > 0).alias("broken_rows"),
+        F.flatten(F.collect_set("broken_rules")).alias("broken_rules")) for t, rows in tagged.items()]
+    counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), per_shift)
+    batches = shifts.join(counts, "shift_log_id").groupBy(*batch).agg(
+        *(F.coalesce(F.sum(t), F.lit(0)).alias(t) for t in STAGING_LOGS), F.sum("broken_rows").alias("broken_rows"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("broken_rules")))).alias("broken_rules"))
+    written = {"batches": warehouse.write(STAGING, rid, "batches", batches.withColumn("stored", F.col("broken_rows") == 0))}
+    batches = warehouse.written(STAGING, rid, "batches")
+    # Rows of a stored batch break no rule, so its machine and date are never null.
+    sound = shifts.join(batches.where("stored"), batch, "left_semi").select("shift_log_id")
+    for table, rows in tagged.items():
+        kept = rows.join(sound, "shift_log_id", "left_semi").withColumn("status", F.lit(ADMITTED))
+        written[table] = warehouse.write(STAGING, rid, table, kept, partition_by=["status"])
+    warehouse.commit(STAGING, rid, written)
+    return batches
+
+
 # ---------------------------------------------------------------- dimensions
 
 DIMENSION_TABLES = ("date", "machine", "product", "downtime_reason", "scrap_reason")
@@ -198,8 +226,34 @@ def seed_dimensions(warehouse: Warehouse, masters: Masters, start: dt.date, end:
     return counts
 
 
+def stored_codes(warehouse: Warehouse) -> facts.CodeSets:
+    """Codes of the published dimensions, which also know those that have left the feeds."""
+    return facts.code_sets(Masters(
+        machine_master=warehouse.read(DIMENSIONS, "machine"), product_master=warehouse.read(DIMENSIONS, "product"),
+        downtime_reasons=warehouse.read(DIMENSIONS, "downtime_reason"), scrap_reasons=warehouse.read(DIMENSIONS, "scrap_reason")))
+
+
 # ---------------------------------------------------------------- facts
 
+# Dimension and key behind each code that facts carry.
+FACT_KEYS = {
+    "machine_code": ("machine", "machine_key"),
+    "product_code": ("product", "product_key"),
+    "reason_code": ("downtime_reason", "reason_key"),
+    "scrap_reason_code": ("scrap_reason", "scrap_reason_key"),
+}
+
+
+def with_keys(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """``fact`` with the keys of its codes, if dimensions are published."""
+    if warehouse.latest(DIMENSIONS) is None:
+        return fact
+    for code in [c for c in fact.columns if c in FACT_KEYS]:
+        table, key = FACT_KEYS[code]
+        fact = fact.join(bounded_broadcast(warehouse.read(DIMENSIONS, table).select(code, key)), code, "left")
+    return fact
+
+
 
 def upsert_oee(previous: DataFrame | None, source: DataFrame, now: Column) -> DataFrame:
     """Merge new OEE rows into the fact by grain.
@@ -285,12 +339,13 @@ def refresh_facts(warehouse: Warehouse, data: facts.Admitted, codes: facts.CodeS
             raise LoadError(f"{bad['repeated']} OEE rows repeat a grain; nothing was published")
         if bad["outside"]:
             raise LoadError(f"{bad['outside']} OEE rows are dated outside the calendar")
-        written["oee"] = warehouse.write(FACTS, rid, "oee", upsert_oee(warehouse.read(FACTS, "oee"), source, now))
+        written["oee"] = warehouse.write(
+            FACTS, rid, "oee", with_keys(warehouse, upsert_oee(warehouse.read(FACTS, "oee"), source, now)))
     elif previous := warehouse.record(FACTS, "oee"):
         carried.append(previous)
 
     for name, df in _event_facts(data, codes).items():
-        written[name] = warehouse.write(FACTS, rid, name, df)
+        written[name] = warehouse.write(FACTS, rid, name, with_keys(warehouse, df))
         stored = warehouse.written(FACTS, rid, name)
         outside = stored.where(_outside_calendar(stored, start, end)).limit(1).count()
         if outside:

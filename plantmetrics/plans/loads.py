@@ -28,6 +28,13 @@ def ingest_staging_logs(spark: SparkSession, root: str) -> DataFrame:
     return L.ingest_staging(wh, Plant(spark, root).staging).counts
 
 
+def load_machine_day_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Store the raw logs in batches of one machine and day, refusing each batch that holds a bad row."""
+    batches = L.load_batches(Warehouse.scratch(spark, "batches"), Plant(spark, root).staging)
+    return batches.select("machine_code", "shift_date", F.col("shift_log").alias("shift_rows"), F.col("downtime_events").alias("stop_rows"),
+                          F.col("production_log").alias("run_rows"), F.col("quality_log").alias("quality_rows"), "broken_rows", "stored")
+
+
 def seed_dimensions(spark: SparkSession, root: str, start: dt.date = CALENDAR_START,
                     end: dt.date = CALENDAR_END) -> DataFrame:
     """Build and write the five dimensions; rows per dimension."""
@@ -104,9 +111,9 @@ def run_full_etl(spark: SparkSession, root: str, start: dt.date = CALENDAR_START
     """Full refresh: ingest, seed dimensions, upsert the OEE fact, replace the event facts."""
     wh = Warehouse.scratch(spark, "etl")
     p = Plant(spark, root)
-    codes = _load(spark, root, wh)
+    L.ingest_staging(wh, p.staging)
     L.seed_dimensions(wh, p.masters, start, end)
-    run = L.refresh_facts(wh, L.staged_inputs(wh), codes, start, end)
+    run = L.refresh_facts(wh, L.staged_inputs(wh), L.stored_codes(wh), start, end)
     return _fact_counts(spark, run, ["oee", "downtime", "scrap"], with_totals=False)
 
 

@@ -181,3 +181,28 @@ def test_shift_calendar_is_utc_in_any_session(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted((r[0], r.s // 3600, r.e // 3600) for r in got) == [
         ("SHIFT_1", 6, 14), ("SHIFT_2", 14, 22), ("SHIFT_3", 22, 30)]
+
+
+def test_batches_are_stored_whole_or_refused_whole(spark):
+    wh = Warehouse.scratch(spark, "test")
+    # Made up: a negative scrap count in shift 1, and a quality entry without a shift.
+    counts = golden.count_rows(extra=[(12, 1, "PA", 5, -1, None), (13, 99, "PA", 5, 1, None)])
+    got = {(r.machine_code, r.shift_date): r for r in L.load_batches(wh, golden.staging(spark, counts=counts)).collect()}
+    bad = got.pop(("M1", dt.date(2026, 2, 1)))
+    assert (bad.shift_log, bad.downtime_events, bad.production_log, bad.quality_log, bad.broken_rows, bad.stored) == (2, 4, 2, 3, 1, False)
+    assert len(bad.broken_rules) == 1 and all(r.stored and not r.broken_rules for r in got.values())
+    staged = L.admitted_staging(wh)
+    assert {r[0] for r in staged.shift_log.select("shift_log_id").collect()} == set(range(3, 11))
+    assert {r[0] for r in staged.quality_log.select("quality_log_id").collect()} == set(range(3, 12))
+
+
+def test_codes_that_left_the_feeds_keep_their_rows(spark):
+    wh = Warehouse.scratch(spark, "test")
+    masters = golden.masters(spark)
+    L.ingest_staging(wh, golden.staging(spark))
+    L.seed_dimensions(wh, masters, START, END)
+    L.seed_dimensions(wh, type(masters)(**{f: getattr(masters, f).where("false") for f in vars(masters)}), START, END)
+    L.refresh_facts(wh, L.staged_inputs(wh), L.stored_codes(wh), START, END)
+    assert len(oee_rows(wh)) == len(golden.EXPECTED_OEE)
+    keys = {r.machine_code: r.machine_key for r in wh.read(L.DIMENSIONS, "machine").collect()}
+    assert all(r.machine_key == keys[r.machine_code] for r in oee_rows(wh).values())
