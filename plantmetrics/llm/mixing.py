@@ -9,21 +9,33 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantmetrics.llm.text import read_corpus, stored
 
-# The classifier learns from at most this many labelled documents and keeps this many tell-tale words.
+# The classifier learns from at most this many labelled documents and keeps about this many tell-tale words,
+# shared out among the pairs of domains.
 SAMPLE_DOCS, LEXICON = 5_000, 200
 STEPS, TOLERANCE = 40, 0.001
 TARGETS = {"good": 0.8, "plain": 0.2, "toxic": 0.0}
 
 
 def words(text: Column) -> Column:
-    """Blank-separated words; a null or empty text has none."""
-    return F.when(F.length(text) > 0, F.split(text, " ")).otherwise(F.array().cast("array<string>"))
+    """Words of letters, marks and digits in lower case and as written, and the runs of symbols between them.
+
+    A word is the same with and without symbols attached; cases and symbols tell domains apart on
+    their own.  There may be empty words.
+    """
+    text = F.coalesce(text, F.lit(""))
+    return F.concat(F.split(F.concat_ws(" ", F.lower(text), text), r"[^\p{L}\p{M}\p{N}]+"), F.split(text, r"(?U)[\p{L}\p{M}\p{N}\s]+"))
+
+
+def count_words(text: Column) -> Column:
+    """Number of words between white space of any kind, symbols included; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"(?U)\S+")), F.lit(0)).cast("long")
 
 
 @dataclass(frozen=True)
@@ -58,9 +70,14 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...])
     rates = [(F.count_if(F.col("domain") == d) + 0.5) / (sizes.get(d, 0) + 1) for d in domains]
     seen = (known.select("domain", F.explode_outer("words").alias("word")).groupBy("word")
             .agg(F.array(*rates).alias("rates"), F.count(F.lit(1)).alias("n")).where("n >= 5 and word <> ''"))
-    # How far a word's presence moves the odds, weighed by how often it does.
-    tells = seen.withColumn("tells", (F.array_max("rates") - F.array_min("rates")) * F.log(F.array_max("rates") / F.array_min("rates")))
-    top = tells.orderBy(F.desc("tells"), "word").limit(LEXICON).collect()
+    seen, pairs = stored(seen, "seen-words"), list(combinations(range(len(domains)), 2))
+    found = {}
+    for a, b in pairs:
+        # How far a word's presence moves the odds of two domains, weighed by how often it does.
+        tells = (F.col("rates")[a] - F.col("rates")[b]) * F.log(F.col("rates")[a] / F.col("rates")[b])
+        best = seen.orderBy(F.desc(tells), "word").limit(math.ceil(LEXICON / len(pairs)))
+        found |= {r["word"]: r for r in best.collect()}
+    top = list(found.values())
     base = [math.log((sizes.get(d, 0) + 1) / (total + len(domains))) + sum(math.log(1 - r["rates"][i]) for r in top)
             for i, d in enumerate(domains)]
     weights = {r["word"]: tuple(math.log(p / (1 - p)) for p in r["rates"]) for r in top}
@@ -68,11 +85,11 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...])
 
 
 def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """``docs`` with ``_words``, ``_tokens`` (their number) and ``_posterior`` (probabilities by domain)."""
+    """``docs`` with ``_words``, ``_tokens`` (words between white space) and ``_posterior`` (probabilities by domain)."""
     rows = docs.withColumn("_words", words(F.col("text")))
     rows = rows.withColumn("_odds", model.posteriors("_words"))
     total = F.aggregate("_odds", F.lit(0.0), lambda a, x: a + x)
-    return rows.withColumns({"_tokens": F.size("_words").cast("long"), "_total": total}).withColumn(
+    return rows.withColumns({"_tokens": count_words(F.col("text")), "_total": total}).withColumn(
         "_posterior", F.transform("_odds", lambda x: x / F.col("_total"))).drop("_odds", "_total")
 
 

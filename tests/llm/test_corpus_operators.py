@@ -165,6 +165,16 @@ def test_chat_round_trip(spark):
     assert chat.chat_report(turns.where("false")).isEmpty()
 
 
+def test_words_with_symbols_attached_tell_domains(spark):
+    # Made-up documents.
+    said = ["you stupid loser"] * 20 + ["you kind friend"] * 20 + ["STUPID$$$\nLoser!!"]
+    rows = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    labels = rows.where("doc_id < 40").select("doc_id", F.when(F.col("doc_id") < 20, "toxic").otherwise("plain").alias("domain"))
+    model = mixing.learn_domains(rows, labels, ("toxic", "plain"))
+    got = mixing.with_posteriors(rows.where("doc_id = 40"), model).first()
+    assert got["_posterior"][0] > 0.9 and got["_tokens"] == 2
+
+
 def test_rates_meet_targets(spark, nothing):
     rows = spark.createDataFrame([(100, [0.9, 0.1]), (300, [0.2, 0.8]), (0, [0.5, 0.5])] * 20, "_tokens long, _posterior array<double>")
     steps = mixing.fit_rates(rows, [0.6, 0.4])
