@@ -33,12 +33,14 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     Each language gives at most ``docs`` texts, chosen by hash, of which the
     first ``chars`` characters are used.  Rows without text or label are left
-    out; a repeated text counts once.
+    out; texts that repeat these characters count once.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    sample = (rows.select("lang", F.substring("text", 1, chars).alias("text")).withColumn("rank", rank)
-              .where(F.col("rank") <= docs).select("lang", "text").distinct().collect())
+    rows = (labelled.select(F.col(lang).alias("lang"), F.substring(text, 1, chars).alias("text")).dropna()
+            .withColumn("hash", F.xxhash64("text")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    # Copies must not take up places; their hashes are much smaller to compare than the texts.
+    chosen = rows.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= docs)
+    sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "text").distinct().collect()
     out: dict[str, bytes] = {}
     for row in sorted(sample):
         if content := letters(row["text"]):

@@ -63,6 +63,11 @@ def test_language_of_odd_texts(docs):
     assert language.identify_language(docs, {}).where("language.lang <> 'und'").isEmpty()
 
 
+def test_copies_leave_room_for_other_texts_of_a_language(spark):
+    rows = spark.createDataFrame([("en", text) for text in ("one", "two", "three", "four")] * 5, "lang string, text string")
+    assert len(set(language.learn_languages(rows, docs=3)["en"].split())) == 3
+
+
 def test_licenses(docs, nothing):
     rows = {r.doc_id: r for r in licenses.find_licenses(docs).collect()}
     assert len(rows) == len(ODD) - 1
