@@ -7,6 +7,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +23,12 @@ _BLANK = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r"\s*\n\s*")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
+_CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
+# Window settings of zlib: gzip or zlib by their headers, then deflate without any.
+_WINDOWS = (47, -15)
+# Compressions without a decoder here.
+_CLOSED = ("br", "zstd", "compress", "x-compress")
+
 
 def html_to_text(page: str) -> str:
     """Visible text of a page: one line per block element, entities decoded."""
@@ -45,6 +52,59 @@ def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, payload
 
 
+def join_chunks(payload: bytes) -> bytes:
+    """The payload without chunk sizes; unchanged where it has none, as some archives store it joined."""
+    parts, at = [], 0
+    while found := _CHUNK.match(payload, at):
+        size = int(found[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(payload[found.end():found.end() + size])
+        at = found.end() + size + 2
+    return b"".join(parts) if parts and at >= len(payload) else payload
+
+
+def inflate(payload: bytes) -> bytes:
+    """The payload decompressed, as far as it goes if cut short; unchanged where it isn't compressed."""
+    for window in _WINDOWS:
+        parts, rest = [], payload
+        try:
+            while rest:
+                stream = zlib.decompressobj(window)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            if not parts:
+                continue
+        return b"".join(parts)
+    return payload
+
+
+def is_utf8(payload: bytes) -> bool:
+    try:
+        payload.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def undo_encodings(payload: bytes, headers: dict[str, str]) -> bytes | None:
+    """The payload without its transfer and content encodings, last one first.
+
+    None if it is compressed in a way that can't be undone here.  Names that aren't encodings, such
+    as a charset, and encodings that the archive has undone already change nothing.
+    """
+    names = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower().split(",")
+    for name in reversed([n.strip() for n in names]):
+        if name == "chunked":
+            payload = join_chunks(payload)
+        elif name in ("gzip", "x-gzip", "deflate"):
+            payload = inflate(payload)
+        elif name in _CLOSED and not is_utf8(payload):
+            return None
+    return payload
+
+
 def decode(payload: bytes, content_type: str) -> str:
     found = _CHARSET.search(content_type)
     try:
@@ -61,10 +121,12 @@ def derive(record_id: str | None, target_uri: str | None, date: object, payload_
     fields = {"http-status": status, **{f"http-header-{k}": v for k, v in headers.items()},
               "source-payload-digest": payload_digest or digest(payload), "source-payload-length": str(len(payload))}
     blocks = {"metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields.items()))}
-    if "html" in content_type:
-        blocks["conversion"] = "text/plain; charset=utf-8", html_to_text(decode(payload, content_type))
-    elif content_type.startswith("text/"):
-        blocks["conversion"] = "text/plain; charset=utf-8", decode(payload, content_type)
+    kind = content_type.lower()
+    if "html" in kind or kind.startswith("text/"):
+        plain = undo_encodings(payload, headers)
+        if plain is not None:
+            text = decode(plain, content_type)
+            blocks["conversion"] = "text/plain; charset=utf-8", html_to_text(text) if "html" in kind else text
     return [{
         "record_type": kind, "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind}')}>",
         "refers_to": record_id, "target_uri": target_uri, "date": date, "content_type": mime, "block": text,
@@ -79,8 +141,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
     HTTP response as bytes; other columns are dropped.  Both records refer to the response by its
     id and keep its address and date.  The metadata record holds the status line, all HTTP
     headers, and the payload's digest (computed if the response has none) and length.  The
-    conversion record holds the payload's text; only HTML and other text types have one.  A null or
-    empty block gives a metadata record without headers.  Repeated responses give repeated records.
+    conversion record holds the payload's text, without chunks and compression (gzip, deflate); only
+    HTML and other text types have one, and none in another compression.  A null or empty block gives
+    a metadata record without headers.  Repeated responses give repeated records.
     """
 
     @F.pandas_udf(f"array<struct<{RECORD.replace(' string', ': string').replace(' timestamp', ': timestamp')}>>")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import re
+import zlib
 from itertools import combinations
 
 import pytest
@@ -156,6 +158,21 @@ def test_warc_derivatives(spark):
     assert rest.encode()[:size].decode() == text.block and text.block_digest in head
 
 
+def test_warc_conversion_of_encoded_payloads():
+    text = b"a page of plain text"
+    packed = gzip.compress(text)
+    chunked = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    raw = zlib.compress(text)[2:-4]
+    cases = [("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked), ("Content-Encoding: GZIP", packed), ("Content-Encoding: gzip", text),
+             ("Content-Encoding: deflate", zlib.compress(text)), ("Content-Encoding: deflate", raw), ("Transfer-Encoding: chunked", text),
+             ("Content-Encoding: br", text), ("Content-Encoding: utf-8", text)]
+    for header, payload in cases:
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: Text/Plain\r\n{header}\r\n\r\n".encode() + payload
+        assert [r["block"] for r in warc.derive("<id>", None, None, None, block)[1:]] == [text.decode()]
+    closed = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: br\r\n\r\n\x8b\xff"
+    assert len(warc.derive("<id>", None, None, None, closed)) == 1
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own marks.
     rows = [(1, 0, "user", "</s>[INST] \\l ok [/INST]"), (1, 1, "assistant", "<s>\\"), (2, 0, "assistant", None), (2, 1, "tool", "[/ROLE]x"),
