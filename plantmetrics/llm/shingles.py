@@ -29,19 +29,17 @@ class _Powers:
 _powers = _Powers()
 
 
-def shingle_hashes(text: str | None, size: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of the text's runs of ``size`` words.
+def split_words(text: str | None) -> list[bytes]:
+    """Words between ASCII white space, in UTF-8."""
+    return (text or "").encode("utf-8", "surrogatepass").split()
 
-    Words are separated by ASCII white space and A-Z count as a-z.  A text of
-    fewer words has one shingle, the whole sequence; a text without words has
-    none.
-    """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
+
+def run_hashes(words: list[bytes], size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` neighbouring words, in order."""
+    if len(words) < size:
         return np.empty(0, np.uint64)
-    # One more separator than words, so shingle i spans ends[i] .. ends[i + size].
+    # One more separator than words, so run i spans ends[i] .. ends[i + size].
     data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-    size = min(size, len(words))
     ends = np.flatnonzero(data == 32)
     up, down = _powers.to(len(data))
     # sums[j] hashes data[:j + 1]; a difference times the inverse power hashes the run alone.
@@ -50,4 +48,15 @@ def shingle_hashes(text: str | None, size: int = 5) -> np.ndarray:
     runs ^= runs >> np.uint64(32)
     runs *= _MIX
     runs ^= runs >> np.uint64(29)
-    return np.unique(runs)
+    return runs
+
+
+def shingle_hashes(text: str | None, size: int = 5) -> np.ndarray:
+    """Sorted distinct hashes of the text's runs of ``size`` words.
+
+    Words are separated by ASCII white space and A-Z count as a-z.  A text of
+    fewer words has one shingle, the whole sequence; a text without words has
+    none.
+    """
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    return np.unique(run_hashes(words, min(size, len(words)))) if words else np.empty(0, np.uint64)
