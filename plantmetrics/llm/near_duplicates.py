@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantmetrics.llm.shingles import shingle_hashes
+from plantmetrics.llm.tables import bucket_counts, bucket_repeats, in_slices, is_repeated
 from plantmetrics.llm.text import read_corpus, stored
 from plantmetrics.operators.keys import bounded_broadcast
 
 SHINGLE_WORDS, PERCENT = 5, 80
-# Shingles in at least COMMON documents are ranked last, as far as the COMMON_LIMIT most frequent
-# ones reach.  The ranking decides how many candidates there are, never which links are found.
-COMMON, COMMON_LIMIT = 20, 1_000_000
+# Shingles are ranked by how often their hash bucket occurs in the corpus, rare ones first.  The ranking
+# decides how many candidates there are, never which links are found.
+RANK_BUCKETS = 1 << 21
+# Buckets that tell which prefix shingles may occur in two documents.
+REPEAT_BUCKETS = 1 << 27
 SIGNATURE_BITS = 1024
 
 
@@ -26,41 +30,35 @@ def prefix_size(n: int, percent: int) -> int:
     return n - (percent * n + 99) // 100 + 1
 
 
-def common_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of shingles that many documents share, at most COMMON_LIMIT of them.
+def shingle_ranks(docs: DataFrame) -> np.ndarray:
+    """For each hash bucket, how often the shingle sets of all documents reach it.
 
     Every document counts its whole set.  If a passage were counted in part, the rest of it would
     look rare, and all documents that share it would meet there.
     """
 
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(t).view(np.int64) for t in texts], dtype=object)
+    def hashes(frame: pd.DataFrame) -> np.ndarray:
+        return np.concatenate([shingle_hashes(text) for text in frame["text"]])
 
-    counts = docs.select(F.explode_outer(shingles("text")).alias("shingle")).groupBy("shingle").count()
-    top = (counts.where((F.col("count") >= COMMON) & F.col("shingle").isNotNull())
-           .orderBy(F.desc("count"), "shingle").limit(COMMON_LIMIT).select("shingle").toPandas())
-    return np.sort(top["shingle"].to_numpy(np.int64, copy=True).view(np.uint64))
+    return bucket_counts(docs.select("text"), RANK_BUCKETS, hashes)
 
 
 def _hash(values: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def prefixes(docs: DataFrame, common: Broadcast, percent: int) -> DataFrame:
+def prefixes(docs: DataFrame, ranks: Broadcast, percent: int) -> DataFrame:
     """Per document: size and id of its shingle set, its prefix, and the id of the group that shares both."""
 
     @F.pandas_udf("n long, set_id long, group_id long, prefix array<long>")
     def ranked(texts: pd.Series) -> pd.DataFrame:
-        out, last = [], common.value
+        out, often = [], ranks.value
         for s in map(shingle_hashes, texts):
             if not len(s):
                 out.append((0, None, None, None))
                 continue
-            often = np.zeros(len(s), bool)
-            if len(last):
-                often = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s
-            prefix = np.concatenate([s[~often], s[often]])[:prefix_size(len(s), percent)]
+            order = np.argsort(often[(s % np.uint64(len(often))).astype(np.int64)], kind="stable")
+            prefix = s[order[:prefix_size(len(s), percent)]]
             out.append((len(s), _hash(s), _hash(np.append(prefix, np.uint64(len(s)))), prefix.view(np.int64)))
         frame = pd.DataFrame(out, columns=["n", "set_id", "group_id", "prefix"], dtype=object)
         return frame.astype({"n": "int64", "set_id": "Int64", "group_id": "Int64"})
@@ -69,6 +67,32 @@ def prefixes(docs: DataFrame, common: Broadcast, percent: int) -> DataFrame:
     return rows.select("doc_id", "text_hash", "set.*")
 
 
+def postings_of(rows: DataFrame) -> DataFrame:
+    """(group_id, place, shingle) of the prefix shingles that two groups share, each once.
+
+    A table of buckets leaves out most shingles of one document alone before any row travels.
+    """
+    prefixed = rows.where("n > 0").select("group_id", "prefix")
+
+    def hashes(frame: pd.DataFrame) -> np.ndarray:
+        return np.concatenate(frame.drop_duplicates("group_id")["prefix"].to_list()).view(np.uint64)
+
+    repeats = rows.sparkSession.sparkContext.broadcast(bucket_repeats(prefixed, REPEAT_BUCKETS, hashes))
+
+    def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            frame = frame.drop_duplicates("group_id")
+            sizes = frame["prefix"].map(len).to_numpy()
+            shingles = np.concatenate(frame["prefix"].to_list())
+            place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = is_repeated(repeats.value, shingles.view(np.uint64))
+            yield pd.DataFrame({"group_id": np.repeat(frame["group_id"].to_numpy(), sizes)[kept], "place": place[kept], "shingle": shingles[kept]})
+
+    found = stored(prefixed.mapInPandas(listed, "group_id long, place int, shingle long"), "prefix-shingles")
+    shared = found.groupBy("shingle").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low <> high").select("shingle")
+    return stored(found.join(shared, "shingle").distinct(), "postings")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are alike enough."""
 
@@ -174,18 +198,19 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _sets(docs: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
     """Shingles of the sets in ``pairs``, each read again from one of its documents."""
 
-    @F.pandas_udf("shingles array<long>, signature array<long>")
-    def read(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_hashes(t) for t in texts]
-        odd = [np.bincount((s % SIGNATURE_BITS).astype(np.int64), minlength=SIGNATURE_BITS) % 2 == 1 for s in sets]
-        return pd.DataFrame({"shingles": pd.Series([s.view(np.int64) for s in sets], dtype=object),
-                             "signature": pd.Series([np.packbits(bits).view(np.int64) for bits in odd], dtype=object)})
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in in_slices(frames):
+            sets = [shingle_hashes(t) for t in frame["text"]]
+            odd = [np.bincount((s % SIGNATURE_BITS).astype(np.int64), minlength=SIGNATURE_BITS) % 2 == 1 for s in sets]
+            yield pd.DataFrame({"set_id": frame["set_id"].to_numpy(), "n": [len(s) for s in sets],
+                                "shingles": pd.Series([s.view(np.int64) for s in sets], dtype=object),
+                                "signature": pd.Series([np.packbits(bits).view(np.int64) for bits in odd], dtype=object)})
 
     ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
     chosen = bounded_broadcast(stored(members.join(ids, "set_id").select("doc", "set_id"), "chosen"))
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
-    found = texts.join(chosen, "doc").select("set_id", read("text").alias("set")).select("set_id", "set.*")
-    return stored(found.withColumn("n", F.size("shingles")).dropDuplicates(["set_id"]), "sets")
+    found = texts.join(chosen, "doc").select("set_id", "text").mapInPandas(read, "set_id long, n int, shingles array<long>, signature array<long>")
+    return stored(found.dropDuplicates(["set_id"]), "sets")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -202,12 +227,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     between components is lost.
     """
     spark = docs.sparkSession
-    common = spark.sparkContext.broadcast(common_shingles(docs))
-    rows = stored(prefixes(docs, common, percent), "prefixes")
-    postings = rows.select("group_id", F.posexplode_outer("prefix").alias("place", "shingle")).where(F.col("shingle").isNotNull())
-    shared = stored(postings.groupBy("shingle").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-                    .where("low <> high").select("shingle"), "shared-shingles")
-    postings = stored(postings.join(shared, "shingle").distinct(), "postings")
+    ranks = spark.sparkContext.broadcast(shingle_ranks(docs))
+    rows = stored(prefixes(docs, ranks, percent), "prefixes")
+    postings = postings_of(rows)
     members = stored(rows.where(F.col("n") > 0).groupBy("group_id", "set_id", "n").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("doc")), "members")
     groups = stored(members.groupBy("group_id", "n").agg(F.min("set_id").alias("first")), "groups")
