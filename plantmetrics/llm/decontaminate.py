@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantmetrics.llm.text import over_runs, read_corpus, stored, word_hashes
+from plantmetrics.llm.text import as_rows, over_runs, read_corpus, stored, word_hashes
 from plantmetrics.operators.keys import bounded_broadcast
 
 # Words of a window, of the k-grams fingerprinted, and k-grams in a window.
@@ -122,9 +122,12 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those that share a window of words with the benchmark."""
+    """``docs`` without those that share a window of words with the benchmark.
+
+    Null texts stay, repeated rows stay or go together, and extra columns of any name are carried along.
+    """
     found = find_contamination(docs, read_corpus(spark, folder, "benchmark")).where("n_hit > 0")
     # A null id would match nothing, so it joins as a struct.
-    hit = found.select(F.struct("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    rows = docs.withColumns({"_id": F.struct("doc_id"), "_hash": F.xxhash64("text")})
-    return rows.join(hit, ["_id", "_hash"], "left_anti").select(*docs.columns)
+    hit = found.select(F.struct("doc_id").alias("id"), "text_hash").distinct()
+    rows = as_rows(docs).withColumns({"id": F.struct("row.doc_id"), "text_hash": F.xxhash64("row.text")})
+    return rows.join(hit, ["id", "text_hash"], "left_anti").select("row.*")

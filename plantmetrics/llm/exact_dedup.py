@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantmetrics.llm.text import read_corpus, stored
+from plantmetrics.llm.text import as_rows, read_corpus, stored
 from plantmetrics.session import ensure_checkpoint_dir
 
 BLANKS = (" ", "\t", "\n", "\x0b", "\f", "\r")
@@ -33,16 +34,29 @@ class DigestIndex:
 
     The index is an external table, so a later session opens it again by its path.  Its buckets
     are as many as the shuffle partitions at its creation: new digests, aggregated by digest,
-    then meet it in a sort-merge join without another shuffle on either side.
+    then meet it in a sort-merge join without another shuffle on either side.  Their number is
+    stored with the index, so it stays the same under other settings.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
         self.spark, self.path = spark, path
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self._stored_buckets(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
         self.table = f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({ENTRY}) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'")
 
+    def _stored_buckets(self, wanted: int) -> int:
+        """Number of buckets of the index at this path; a new index gets ``wanted``."""
+        # Spark leaves out names with an underscore when it reads the table.
+        layout = f"{self.path}/_layout"
+        try:
+            return self.spark.read.schema("buckets int").parquet(layout).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self.spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.parquet(layout)
+        return wanted
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "DigestIndex":
         """A new, empty index in the session's checkpoint folder."""
@@ -92,12 +106,15 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
+    """``docs`` with one row of each group of equal texts.
+
+    Null and empty texts are equal, a null id ranks last, a row repeated whole stays once, and extra
+    columns of any name are carried along.
+    """
     kept = decide(docs, DigestIndex.scratch(spark)).where("kept").select("doc_id", "digest", "chars").distinct()
-    key = ["_id", "_digest", "_chars"]
+    key = ["id", "digest", "chars"]
     # A null id would match nothing, so it joins as a struct.
-    rows = docs.withColumns({"_id": F.struct(F.col("doc_id").cast("long")), "_digest": text_digest(F.col("text")),
-                             "_chars": F.coalesce(F.length("text"), F.lit(0))})
-    kept = kept.select(F.struct("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("chars").alias("_chars"))
-    # The join has brought equal rows together, so repeated ones go without another shuffle.
-    return rows.join(kept, key).dropDuplicates(key).select(*docs.columns)
+    rows = as_rows(docs).withColumns({"id": F.struct(F.col("row.doc_id").cast("long").alias("doc_id")), "digest": text_digest(F.col("row.text")),
+                                      "chars": F.coalesce(F.length("row.text"), F.lit(0))})
+    # The join brings equal rows together, so repeated ones go without another shuffle.
+    return rows.join(kept.select(F.struct("doc_id").alias("id"), "digest", "chars"), key).dropDuplicates(key).select("row.*")

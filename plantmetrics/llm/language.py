@@ -10,11 +10,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantmetrics.llm.text import read_corpus
+from plantmetrics.llm.text import as_rows, read_corpus
 
 UNKNOWN = "und"
-# The classifier learns from at most this many documents per language, this many characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 400, 1_000
+# The classifier learns from at most this many languages and whole documents of each, none longer than SAMPLE_CHARS.
+SAMPLE_LANGUAGES, SAMPLE_DOCS, SAMPLE_CHARS = 200, 150, 20_000
 # Texts are compressed in blocks, so that the dictionary stays within the window of each.
 BLOCK = 1 << 14
 # Smallest share by which the second best language must need more bytes than the best.
@@ -23,23 +23,30 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str | None) -> bytes:
-    """Lower-case words of ``text`` without digits, marks and symbols."""
-    return _NO_LETTERS.sub(" ", (text or "").lower()).strip().encode("utf-8", "surrogatepass")
+    """Lower-case words of ``text`` without digits, marks and symbols; empty if no letter is among them."""
+    words = _NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    # Fractions and numbers in circles pass the pattern but are no letters.
+    return words.encode("utf-8", "surrogatepass") if any(map(str.isalpha, words)) else b""
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """Dictionary content per language from a bounded sample of labelled rows.
 
-    Each language gives at most ``docs`` texts, chosen by hash, of which the
-    first ``chars`` characters are used.  Rows without text or label are left
-    out; texts that repeat these characters count once.
+    The SAMPLE_LANGUAGES languages with most texts give at most ``docs`` whole texts each, chosen by
+    hash among those of up to ``chars`` characters.  Rows without text or label are left out, and a
+    repeated text counts once.
     """
-    rows = (labelled.select(F.col(lang).alias("lang"), F.substring(text, 1, chars).alias("text")).dropna()
+    rows = (labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna().where(F.length("text") <= chars)
             .withColumn("hash", F.xxhash64("text")))
+    # Four times as many texts as needed pass by their hash, so that no task ranks a whole language.
+    sizes = (rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+             .orderBy(F.desc("texts"), "lang").limit(SAMPLE_LANGUAGES))
+    part = F.pmod("hash", F.lit(1 << 20)) / (1 << 20)
+    some = rows.select("lang", "hash").join(F.broadcast(sizes), "lang").where(part * F.col("texts") <= 4 * docs + 40)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     # Copies must not take up places; their hashes are much smaller to compare than the texts.
-    chosen = rows.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= docs)
+    chosen = some.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= docs)
     sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "text").distinct().collect()
     out: dict[str, bytes] = {}
     for row in sorted(sample):
@@ -112,6 +119,11 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is clear; the others are removed."""
-    found = identify_language(docs, learn_from_corpus(docs), into="_language")
-    return found.where(~is_rejected(F.col("_language"))).select(*docs.columns)
+    """Documents whose language is clear; the others are removed.
+
+    Null texts and texts without letters go, repeated rows stay or go together, and extra columns of
+    any name are carried along.
+    """
+    rows = as_rows(docs).withColumn("text", F.col("row.text"))
+    found = identify_language(rows, learn_from_corpus(docs))
+    return found.where(~is_rejected(F.col("language"))).select("row.*")

@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantmetrics.llm.text import read_corpus, stored
+from plantmetrics.llm.text import as_rows, read_corpus, stored
 
 # The classifier learns from at most this many labelled documents and keeps about this many tell-tale words,
 # shared out among the pairs of domains.
@@ -85,7 +85,11 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...])
 
 
 def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """``docs`` with ``_words``, ``_tokens`` (words between white space) and ``_posterior`` (probabilities by domain)."""
+    """``docs`` with ``_words``, ``_tokens`` (words between white space) and ``_posterior`` (probabilities by domain).
+
+    A null text has no words, so its posterior is that of a text without tell-tale words.  These
+    three columns replace any of the same name.
+    """
     rows = docs.withColumn("_words", words(F.col("text")))
     rows = rows.withColumn("_odds", model.posteriors("_words"))
     total = F.aggregate("_odds", F.lit(0.0), lambda a, x: a + x)
@@ -154,6 +158,11 @@ def mixing_report(spark: SparkSession, folder: str, targets: dict[str, float] |
 
 
 def add_mixing_rates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with ``rate``, how often to read each document so that domains meet their target weights."""
+    """``docs`` with ``rate``, how often to read each document so that domains meet their target weights.
+
+    Null texts have no words and a rate like any other; repeated rows repeat theirs.  An earlier
+    column ``rate`` is replaced, others of any name are carried along.
+    """
     _, model, steps = _fit(spark, docs, folder, TARGETS)
-    return with_posteriors(docs, model).select(*(c for c in docs.columns if c != "rate"), rate("_posterior", steps).alias("rate"))
+    rows = with_posteriors(as_rows(docs).withColumn("text", F.col("row.text")), model).select("row", rate("_posterior", steps).alias("rate"))
+    return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "rate"), "rate")

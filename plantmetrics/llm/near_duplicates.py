@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantmetrics.llm.shingles import shingle_hashes
 from plantmetrics.llm.tables import bucket_counts, bucket_repeats, in_slices, is_repeated
-from plantmetrics.llm.text import read_corpus, stored
+from plantmetrics.llm.text import as_rows, read_corpus, stored
 from plantmetrics.operators.keys import bounded_broadcast
 
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -257,8 +257,12 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Texts without words and rows with a null id stay, repeated rows stay or go together, and extra
+    columns of any name are carried along.
+    """
     found = near_duplicates(docs.select("doc_id", "text")).where("doc_id <> component_id")
-    gone = bounded_broadcast(found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(gone, same, "left_anti")
+    gone = bounded_broadcast(found.select("doc_id", "text_hash").distinct())
+    rows = as_rows(docs).withColumns({"doc_id": F.col("row.doc_id"), "text_hash": F.xxhash64("row.text")})
+    return rows.join(gone, ["doc_id", "text_hash"], "left_anti").select("row.*")

@@ -32,6 +32,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def as_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as one struct ``row``, so that none of its columns can clash with added ones."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z as a-z, all other characters unchanged."""
     # lower() is much faster than translate(), and the same where every character is ASCII.

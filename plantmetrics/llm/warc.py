@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 RECORD = ("record_type string, record_id string, refers_to string, target_uri string, date timestamp, "
           "content_type string, block string, block_digest string")
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(!--|(?:script|style|noscript|template)\b)", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|title|nav|pre|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
 _BLANK = re.compile(r"[^\S\n]+")
@@ -30,9 +30,28 @@ _WINDOWS = (47, -15)
 _CLOSED = ("br", "zstd", "compress", "x-compress")
 
 
+def without_hidden(page: str) -> str:
+    """The page without comments, scripts and styles; one that is never closed stays as it is."""
+    parts, done, at = [], 0, 0
+    ends: dict[str, re.Pattern | None] = {}
+    while found := _HIDDEN.search(page, at):
+        name, at = found[1].lower(), found.end()
+        close = ends.setdefault(name, re.compile("-->" if name == "!--" else rf"</{name}\s*>", re.I))
+        if close and (end := close.search(page, at)):
+            parts += page[done:found.start()], " "
+            done = at = end.end()
+        else:
+            # No later one is closed either, so the rest of the page is searched only once.
+            ends[name] = None
+    return "".join(parts) + page[done:]
+
+
 def html_to_text(page: str) -> str:
     """Visible text of a page: one line per block element, entities decoded."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    page = without_hidden(page)
+    # Nothing after the last ">" is a tag; looking for one from every "<" there would take very long.
+    last = page.rfind(">") + 1
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", page[:last])) + page[last:])
     return _LINES.sub("\n", _BLANK.sub(" ", text)).strip()
 
 
