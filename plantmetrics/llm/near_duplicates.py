@@ -19,9 +19,9 @@ from plantmetrics.operators.keys import bounded_broadcast
 SHINGLE_WORDS, PERCENT = 5, 80
 # Shingles are ranked by how often their hash bucket occurs in the corpus, rare ones first.  The ranking
 # decides how many candidates there are, never which links are found.
-RANK_BUCKETS = 1 << 21
+RANK_BUCKETS = 1 << 23
 # Buckets that tell which prefix shingles may occur in two documents.
-REPEAT_BUCKETS = 1 << 27
+REPEAT_BUCKETS = 1 << 28
 SIGNATURE_BITS = 1024
 
 

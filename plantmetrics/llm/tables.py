@@ -45,23 +45,26 @@ def merged(pieces: DataFrame, start: Callable[[], np.ndarray], add: Callable[[np
 
 
 def bucket_counts(hashes: DataFrame, size: int, of: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
-    """How many of the hashes that ``of`` finds in the rows fall into each of ``size`` buckets."""
+    """How many of the hashes that ``of`` finds in the rows fall into each of ``size`` buckets.
+
+    For ranking only: a bucket counts at most 255 from each task and 65,535 in all.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.zeros(size, np.int32)
         for frame in in_slices(frames):
-            table += np.bincount((of(frame) % np.uint64(size)).astype(np.int64), minlength=size).astype(np.int32)
+            np.add.at(table, (of(frame) % np.uint64(size)).astype(np.int64), 1)
         if table.any():
-            parts = table.reshape(-1, PIECE)
+            parts = np.minimum(table, 255).astype(np.uint8).reshape(-1, PIECE)
             yield pd.DataFrame({"piece": range(len(parts)), "entries": [part.tobytes() for part in parts]})
 
     def add(table: np.ndarray, entries: bytes) -> None:
-        table += np.frombuffer(entries, np.int32)
+        table += np.frombuffer(entries, np.uint8)
 
-    found = merged(hashes.mapInPandas(count, PIECES), lambda: np.zeros(PIECE, np.int64), add, lambda t: t.astype(np.float32))
-    out = np.zeros(size, np.float32)
+    found = merged(hashes.mapInPandas(count, PIECES), lambda: np.zeros(PIECE, np.int64), add, lambda t: np.minimum(t, 65_535).astype(np.uint16))
+    out = np.zeros(size, np.uint16)
     for piece, counts in found.items():
-        out[piece * PIECE:(piece + 1) * PIECE] = np.frombuffer(counts, np.float32)
+        out[piece * PIECE:(piece + 1) * PIECE] = np.frombuffer(counts, np.uint16)
     return out
 
 
