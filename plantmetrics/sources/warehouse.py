@@ -80,6 +80,27 @@ class Warehouse:
         self._schemas[path] = df.schema.json()
         return int(obs.get["rows"])
 
+    def write_parts(self, area: str, run_id: str, table: str, df: DataFrame, by: str, values: list) -> None:
+        """Write ``df`` in one folder per value of ``by``.
+
+        Each of them can be committed, carried over and read as a table of its own, named by :meth:`part`.
+        """
+        df.write.mode("errorifexists").partitionBy(by).parquet(self.path(area, run_id, table))
+        schema = df.drop(by).schema.json()
+        for value in values:
+            self._schemas[self.path(area, run_id, self.part(table, by, value))] = schema
+
+    @staticmethod
+    def part(table: str, by: str, value: object) -> str:
+        return f"{table}/{by}={value}"
+
+    def read_records(self, area: str, records: list[Row]) -> DataFrame | None:
+        """Rows of several committed tables with one schema, in one scan; None without any."""
+        if not records:
+            return None
+        schema = StructType.fromJson(json.loads(records[0]["table_schema"]))
+        return self.spark.read.schema(schema).parquet(*(self.path(area, r["written_in"], r["table_name"]) for r in records))
+
     def written(self, area: str, run_id: str, table: str) -> DataFrame:
         """A table that this warehouse object has written, whether or not its run is committed."""
         path = self.path(area, run_id, table)
@@ -93,6 +114,11 @@ class Warehouse:
         rid = run_id or self.latest(area)
         return self.commits(area).where((F.col("run_id") == rid) & (F.col("table_name") == table)).first()
 
+    def records(self, area: str, run_id: str | None = None) -> list[Row]:
+        """All commit records of a run (the newest by default)."""
+        rid = run_id or self.latest(area)
+        return self.commits(area).where(F.col("run_id") == rid).collect() if rid else []
+
     def commit(self, area: str, run_id: str, counts: dict[str, int],
                committed_at: dt.datetime | None = None, carried: list[Row] | None = None) -> None:
         """Publish run ``run_id`` of ``area``: append its commit records.

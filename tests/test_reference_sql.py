@@ -18,8 +18,10 @@ from plantmetrics.plans.reference_sql import reference_names, reference_sql
 JOBS = {}
 for module in (facts, reports, checks, loads, analysis):
     for name in reference_names():
-        if hasattr(module, name):
-            JOBS[name] = getattr(module, name)
+        job = getattr(module, name, None)
+        # A module may also import a function of that name.
+        if getattr(job, "__module__", None) == module.__name__:
+            JOBS[name] = job
 
 # Jobs that write a warehouse are slower; they run on the smallest sample only.
 WRITING = {"ingest_staging_logs", "seed_dimensions", "run_full_etl", "refresh_event_facts",
