@@ -3,6 +3,8 @@
 Each month of each fact is a folder of its own.  The commit records of a run name the folder that
 holds each month, which may belong to an earlier run, so unchanged months are carried over without
 being read or written.  A fingerprint per month that ignores the order of rows tells them apart.
+Each OEE month also keeps its sums and counts per machine, product and shift type, from which all
+reports of averages are formed without reading the fact.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 
 from plantmetrics.operators import facts
 from plantmetrics.operators.loads import LoadError
+from plantmetrics.operators.reports import FACTORS, mean_parts
 from plantmetrics.sources.warehouse import Warehouse, new_run_id
 
 MONTHLY = "monthly_facts"
-PRINTS = "fingerprints"
+PRINTS, SUMS = "fingerprints", "oee_sums"
 MONTH = "month"
 GRAIN = ["date_key", "machine_code", "product_code", "shift_type"]
 
@@ -105,17 +108,25 @@ def refresh_months(warehouse: Warehouse, data: facts.Admitted, codes: facts.Code
             new = warehouse.spark.read.schema(fact.schema).parquet(warehouse.path(MONTHLY, rid, name))
             if not new.groupBy(*GRAIN).count().where("count > 1").isEmpty():
                 raise LoadError("OEE rows repeat a grain; nothing was published")
+            day = (_month() * 100 + 1).alias("date_key")
+            sums = mean_parts(new, [day, "machine_code", "product_code", "shift_type"], list(FACTORS)).withColumn(MONTH, _month())
+            warehouse.write_parts(MONTHLY, rid, SUMS, sums, MONTH, months)
+            written |= {warehouse.part(SUMS, MONTH, m): now[name, m]["row_count"] for m in months}
             top = max(top, new.agg(F.max("fact_id")).first()[0] or 0)
     rows = [(*key, *(r[m] for m in measures), top) for key, r in now.items()]
     kept = warehouse.spark.createDataFrame(rows, f"fact_name string, {MONTH} int, row_count long, print_1 decimal(38,0), print_2 decimal(38,0), top_id long")
     written[PRINTS] = warehouse.write(MONTHLY, rid, PRINTS, kept.coalesce(1))
-    carried = [earlier[p] for key in now.keys() - changed if (p := warehouse.part(key[0], MONTH, key[1])) in earlier]
+    same = [(name, month) for fact, month in now.keys() - changed for name in ((fact, SUMS) if fact == "oee" else (fact,))]
+    carried = [earlier[warehouse.part(name, MONTH, month)] for name, month in same]
     warehouse.commit(MONTHLY, rid, written, carried=carried)
     return result
 
 
 def read_fact(warehouse: Warehouse, name: str, months: list[int] | None = None) -> DataFrame | None:
-    """The stored fact ``name``, or only some of its ``months`` (yyyyMM), whose folders alone are opened."""
+    """The stored fact ``name``, or only some of its ``months`` (yyyyMM), whose folders alone are opened.
+
+    :data:`SUMS` names the sums behind the averages; their ``date_key`` is the first day of the month.
+    """
     parts = [r for r in warehouse.records(MONTHLY) if r["table_name"].startswith(f"{name}/")]
     if months is not None:
         wanted = {warehouse.part(name, MONTH, m) for m in months}

@@ -36,10 +36,17 @@ FACTORS = {
 
 def averages(fact: DataFrame, keys: list[str | Column],
              measures: list[str] | None = None) -> DataFrame:
-    """Exact means of the chosen 4-place ratios per group of ``keys``, with ``row_count``."""
+    """Exact means of the chosen 4-place ratios per group of ``keys``, with ``row_count``.
+
+    ``fact`` may also hold rows of :func:`mean_parts`, such as the sums stored by month, as in every
+    report of OEE averages.
+    """
     names = measures or list(FACTORS)
-    aggs = [mean4(FACTORS[n]).alias(n) for n in names]
-    aggs.append(F.count(F.lit(1)).alias("row_count"))
+    if has_parts(fact):
+        aggs = [parts_mean(n).alias(n) for n in names]
+    else:
+        aggs = [mean4(FACTORS[n]).alias(n) for n in names]
+    aggs.append(_rows(fact).alias("row_count"))
     grouped = fact.groupBy(*keys) if keys else fact.groupBy()
     return grouped.agg(*aggs)
 
@@ -127,6 +134,16 @@ def oee_monthly_trend(fact: DataFrame) -> DataFrame:
     )
 
 
+def has_parts(fact: DataFrame) -> bool:
+    """Whether ``fact`` holds sums and counts of :func:`mean_parts` instead of fact rows."""
+    return "_avg_oee_units" in fact.columns
+
+
+def _rows(fact: DataFrame) -> Column:
+    """Aggregate: number of fact rows behind the rows of ``fact``."""
+    return F.coalesce(F.sum("row_count"), F.lit(0)) if has_parts(fact) else F.count(F.lit(1))
+
+
 def mean_parts(fact: DataFrame, keys: list[str | Column], measures: list[str],
                *extra: Column) -> DataFrame:
     """Per group of ``keys``: the unit sum and count of each measure, ``row_count`` and ``extra``.
@@ -136,9 +153,10 @@ def mean_parts(fact: DataFrame, keys: list[str | Column], measures: list[str],
     """
     aggs = list(extra)
     for n in measures:
-        aggs += [F.sum(units4(FACTORS[n])).alias(f"_{n}_units"),
-                 F.count(FACTORS[n]).alias(f"_{n}_n")]
-    aggs.append(F.count(F.lit(1)).alias("row_count"))
+        sums = ((F.sum(f"_{n}_units"), F.sum(f"_{n}_n")) if has_parts(fact) else
+                (F.sum(units4(FACTORS[n])), F.count(FACTORS[n])))
+        aggs += [sums[0].alias(f"_{n}_units"), sums[1].alias(f"_{n}_n")]
+    aggs.append(_rows(fact).alias("row_count"))
     return fact.groupBy(*keys).agg(*aggs)
 
 

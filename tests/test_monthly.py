@@ -6,7 +6,7 @@ import datetime as dt
 
 import golden
 import pytest
-from plantmetrics.operators import facts, monthly
+from plantmetrics.operators import dimensions, facts, monthly, reports
 from plantmetrics.operators.delivery import append_delivery, stored_log
 from plantmetrics.operators.loads import LoadError
 from plantmetrics.sources.schemas import SCHEMAS, STAGING_LOGS
@@ -55,6 +55,16 @@ def test_only_changed_months_are_written(spark, codes):
         assert same_rows(built, monthly.read_fact(wh, name))
     assert same_rows(ids, monthly.read_fact(wh, "oee"))
 
+    # Reports from the stored sums equal a full recount.
+    fact, sums = monthly.build(data, codes)["oee"], monthly.read_fact(wh, monthly.SUMS)
+    masters = golden.masters(spark)
+    tiers = spark.createDataFrame([("M1", "A")], "machine_code string, tier_name string")
+    machines = dimensions.machine_codes_first(masters.machine_master)
+    for report in (reports.kpi_summary, reports.oee_by_machine, reports.oee_monthly_trend, lambda f: reports.averages(f, ["shift_type"]),
+                   lambda f: reports.averages(f, ["product_code"]), lambda f: reports.machine_tiers(f, tiers),
+                   lambda f: reports.hierarchy_rollup(f, machines)):
+        assert same_rows(report(fact), report(sums)) and report(sums).count() > 0
+
     # Without its stops a month has no rows left in that fact.
     none = facts.prepare(golden.staging(spark, stops=[r for r in late if r[1] > 3]))
     monthly.refresh_months(wh, none, codes)
