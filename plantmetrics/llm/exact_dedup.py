@@ -54,7 +54,7 @@ class DigestIndex:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-        self.spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.parquet(layout)
+        self.spark.range(1, numPartitions=1).select(F.lit(wanted).alias("buckets")).write.parquet(layout)
         return wanted
 
     @classmethod
