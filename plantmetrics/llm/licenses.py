@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantmetrics.llm.text import over_runs, read_corpus, word_hashes
@@ -20,26 +20,38 @@ NOTICES = {
     "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                   "associated documentation files (the Software), to deal in the Software without restriction",
 }
-# Diagonals this close are one occurrence with words added or left out, and the share of a notice's pairs it needs.
-SLACK, MIN_SHARE = 3, 0.6
+# Offsets of a notice this close are one occurrence with words added or left out.  Each needs two pairs of its
+# own to count, and all together this share of the notice's pairs, in order.
+SLACK, MIN_VOTES, MIN_SHARE = 8, 2, 0.6
 
 
-def template_pairs(spark: SparkSession) -> DataFrame:
+def template_pairs(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
     """One row per word pair of each template: its hash, label, place, and the template's number of pairs."""
-    rows = [(label, text, exact) for texts, exact in ((PHRASES, True), (NOTICES, False)) for label, text in texts.items()]
+    rows = [(label, text, exact) for texts, exact in ((PHRASES, True), (notices, False)) for label, text in texts.items()]
     words = spark.createDataFrame(rows, "label string, text string, exact boolean").withColumn("words", word_hashes(F.col("text")))
     pairs = words.withColumn("pairs", over_runs("words", range(2), F.xxhash64))
     return pairs.select("label", "exact", F.size("pairs").alias("size"), F.posexplode_outer("pairs").alias("place", "pair"))
 
 
-def find_licenses(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+def places_in_order(hits: Column) -> Column:
+    """Length of the longest chain of ascending template places in ``hits``, an array of (at, place) in text order."""
+
+    def extend(ends: Column, hit: Column) -> Column:
+        # ends[i] is the lowest place at which a chain of i + 1 hits can end.
+        lower = F.filter(ends, lambda e: e < hit["place"])
+        return F.concat(lower, F.array(hit["place"]), F.slice(ends, F.size(lower) + 2, F.size(ends)))
+
+    return F.size(F.aggregate(hits, F.array().cast("array<int>"), extend))
+
+
+def find_licenses(docs: DataFrame, min_share: float = MIN_SHARE, notices: dict[str, str] = NOTICES) -> DataFrame:
     """License names and notices in each document (doc_id, text).
 
     Returns one row per input row: ``doc_id``, ``n_words`` and ``spans``, an array of (label, start,
-    exact, score) with the word at which a template starts and the share of its word pairs found.
-    Names need all their pairs in place.  A notice's pairs may be spread over neighbouring
-    offsets, and it is reported at its best one.  Null and empty texts have no words; repeated rows
-    repeat their result.
+    end, exact, score) with the words from ``start`` to before ``end`` and the share of the template's word pairs
+    found there in order.  Names need all their pairs in place.  ``notices`` maps labels to texts, short notices
+    or whole licenses; words may be added, left out or replaced.  Null and empty texts have no
+    words; repeated rows repeat their result.
     """
     key = ["doc_id", "text_hash"]
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(F.col("text")).alias("words"))
@@ -47,24 +59,30 @@ def find_licenses(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     mark = F.array(F.struct(F.size("words").cast("long").alias("pair"), F.lit(-1).alias("at")))
     pairs = F.transform(over_runs("words", range(2), F.xxhash64), lambda h, i: F.struct(h.alias("pair"), i.alias("at")))
     grams = rows.select(*key, F.explode_outer(F.concat(mark, pairs)).alias("g")).select(*key, "g.pair", "g.at")
-    # The templates are constants of this module, so their table is small at any input size.
-    templates = F.broadcast(template_pairs(docs.sparkSession))
+    # The templates come from a dictionary in the caller's program, so their table is small at any input size.
+    templates = F.broadcast(template_pairs(docs.sparkSession, notices))
     hits = (grams.join(templates, "pair", "left").where(F.col("label").isNotNull() | (F.col("at") < 0))
             .withColumn("label", F.when(F.col("at") >= 0, F.col("label"))).repartition(*key))
 
-    votes = hits.groupBy(*key, "label", "exact", "size", (F.col("at") - F.coalesce("place", F.lit(0))).alias("start")).agg(
-        F.size(F.collect_set("place")).alias("votes"),
+    diagonals = hits.groupBy(*key, "label", "exact", "size", (F.col("at") - F.coalesce("place", F.lit(0))).alias("start")).agg(
+        F.collect_set("place").alias("places"),
         F.count_if(F.col("label").isNull()).cast("int").alias("rows"),
         F.max(F.when(F.col("label").isNull(), F.col("pair"))).alias("n_words"))
+    voted = F.size("places") >= F.when(F.col("exact"), F.col("size")).otherwise(F.least(F.lit(MIN_VOTES), F.col("size")))
+    diagonals = diagonals.where(F.col("label").isNull() | voted)
+
+    # Neighbouring diagonals of a notice form one span, whose hits are then verified in text order.
     by_label = Window.partitionBy(*key, "label").orderBy("start")
-    near = by_label.rangeBetween(-SLACK, SLACK)
-    merged = votes.withColumns({"best": F.max("votes").over(near), "near": F.sum("votes").over(near)})
-    merged = merged.withColumn("score", F.when(F.col("exact"), F.col("votes") / F.col("size")).otherwise(
-        F.least(F.lit(1.0), F.col("near") / F.col("size"))))
-    found = (F.col("exact") & (F.col("votes") == F.col("size"))) | (
-        ~F.col("exact") & (F.col("votes") == F.col("best")) & (F.col("score") >= min_share))
-    spans = F.collect_list(F.when(found, F.struct("label", "start", "exact", "score")))
-    out = merged.groupBy(*key).agg(F.max("n_words").alias("n_words"), F.max("rows").alias("rows"), spans.alias("spans"))
+    apart = F.col("exact") | (F.col("start") - F.lag("start").over(by_label) > SLACK)
+    diagonals = diagonals.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("span", F.sum("apart").over(by_label))
+    hit = F.transform("places", lambda p: F.struct((F.col("start") + p).alias("at"), (-p).alias("back"), p.alias("place")))
+    spans = diagonals.groupBy(*key, "label", "exact", "size", "span").agg(
+        F.sort_array(F.flatten(F.collect_list(hit))).alias("hits"), F.max("rows").alias("rows"), F.max("n_words").alias("n_words"))
+    spans = spans.withColumn("score", F.when(F.col("exact"), 1.0).otherwise(places_in_order(F.col("hits")) / F.col("size")))
+    first, last = F.get("hits", F.lit(0)), F.get("hits", F.size("hits") - 1)
+    found = F.when(F.col("score") >= min_share, F.struct(
+        "label", first["at"].alias("start"), (last["at"] + 2).alias("end"), "exact", "score"))
+    out = spans.groupBy(*key).agg(F.max("n_words").alias("n_words"), F.max("rows").alias("rows"), F.collect_list(found).alias("spans"))
     return out.select("doc_id", "n_words", "spans", F.explode_outer(F.array_repeat(F.lit(0), F.col("rows"))).alias("_copy")).drop("_copy")
 
 

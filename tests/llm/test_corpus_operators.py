@@ -79,6 +79,33 @@ def test_licenses(docs, nothing):
     assert licenses.find_licenses(nothing).isEmpty()
 
 
+def test_license_notices_with_edits(spark):
+    notice = licenses.NOTICES["bsd-notice"].split()
+    half, n = len(notice) // 2, len(notice)
+    added = notice[:half] + ["four", "more", "words", "here"] + notice[half:]
+    cases = [("x " * 3, added, [(3, 3 + n + 4)]), ("", notice[:half] + notice[half + 2:], [(0, n - 2)]), ("x ", notice * 2, [(1, 1 + n), (1 + n, 1 + 2 * n)]),
+             ("", notice[half:] + notice[:half], []), ("", notice[:half], []), ("", ["in", "source", "and", "binary"] * 50, [])]
+    rows = spark.createDataFrame([(i, lead + " ".join(words)) for i, (lead, words, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: sorted((s.start, s.end) for s in r.spans if s.label == "bsd-notice") for r in licenses.find_licenses(rows).collect()}
+    assert got == {i: want for i, (_, _, want) in enumerate(cases)}
+    whole = {"poem": " ".join(WORDS)}
+    found = licenses.find_licenses(rows.limit(1).withColumn("text", F.lit("a b " + " ".join(WORDS[:90] + WORDS[95:]))), notices=whole).first().spans
+    assert [(s.label, s.start, s.end) for s in found] == [("poem", 2, 197)] and found[0].score > 0.9
+
+
+def test_license_names_match_plain_search(spark):
+    docs = spark.read.parquet(sample_dir("sf0.001") + "/documents.parquet").select("doc_id", "text")
+    got = {r.doc_id: r for r in licenses.license_report(spark, sample_dir("sf0.001")).collect()}
+    for doc_id, text in docs.collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+        names = {label: phrase.split() for label, phrase in licenses.PHRASES.items()}
+        places = [(i, label) for label, phrase in names.items() for i in range(len(words)) if words[i:i + len(phrase)] == phrase]
+        starts = [i for i, _ in places]
+        want = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+        r = got[doc_id]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == want
+
+
 def test_exact_dedup_over_two_batches(spark, docs, nothing):
     index = exact_dedup.DigestIndex.scratch(spark)
     first = exact_dedup.decide(docs, index)
