@@ -2,15 +2,18 @@
 
 A classifier learned from a labelled table gives each document a probability for each domain.  Document
 rates (how often to read a document) are then fitted so that the expected tokens of each domain match
-their targets, by projected-gradient least squares: each step needs one row of totals from the corpus.
+their targets, by projected-gradient least squares: each step needs one row of totals.  Documents with the
+same probabilities, which are rounded, get the same rate, so the steps read one row for each.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +22,14 @@ from plantmetrics.llm.text import as_rows, read_corpus, stored
 # The classifier learns from at most this many labelled documents and keeps about this many tell-tale words,
 # shared out among the pairs of domains.
 SAMPLE_DOCS, LEXICON = 5_000, 200
-STEPS, TOLERANCE = 40, 0.001
+# Decimal places of the probabilities.
+PLACES = 3
+# The fit ends once no domain is off by more than this share of all words, or after this many steps without a better fit.
+TOLERANCE, PATIENCE = 0.0001, 15
 TARGETS = {"good": 0.8, "plain": 0.2, "toxic": 0.0}
 
+log = logging.getLogger(__name__)
+
 
 def words(text: Column) -> Column:
     """Words of letters, marks and digits in lower case and as written, and the runs of symbols between them.
@@ -94,7 +102,7 @@ def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     rows = rows.withColumn("_odds", model.posteriors("_words"))
     total = F.aggregate("_odds", F.lit(0.0), lambda a, x: a + x)
     return rows.withColumns({"_tokens": count_words(F.col("text")), "_total": total}).withColumn(
-        "_posterior", F.transform("_odds", lambda x: x / F.col("_total"))).drop("_odds", "_total")
+        "_posterior", F.transform("_odds", lambda x: F.round(x / F.col("_total"), PLACES))).drop("_odds", "_total")
 
 
 def rate(posterior: str, steps: list[list[float]]) -> Column:
@@ -110,31 +118,35 @@ def rate(posterior: str, steps: list[list[float]]) -> Column:
     return F.aggregate(taken, F.lit(1.0), take)
 
 
-def fit_rates(rows: DataFrame, weights: list[float]) -> list[list[float]]:
-    """Gradient steps for :func:`rate` that bring the domains' expected tokens to ``weights``.
+def fit_rates(rows: DataFrame, weights: list[float]) -> tuple[list[list[float]], list[float]]:
+    """Gradient steps for :func:`rate` that bring the domains' expected tokens to ``weights``, and what is still missing.
 
-    ``rows`` has ``_tokens`` and ``_posterior``; the targets share out all its tokens.  Residuals
-    are scaled by each domain's own curvature, so small domains converge as fast as large ones.  A
-    domain that no document belongs to can't be filled and is left alone.
+    ``rows`` has ``_tokens`` and ``_posterior``; the targets share out all its tokens.  The second
+    list has each domain's tokens above its target as a share of all tokens, below it if negative.  Targets
+    that no rates can meet, such as for a domain that no document belongs to, leave such a gap.
     """
     n = range(len(weights))
-    cells = [F.sum(F.col("_tokens") * F.col("_posterior")[i] * F.col("_posterior")[j]) for i in n for j in n]
-    first = rows.agg(F.sum("_tokens"), *cells).first()
-    total, flat = first[0] or 0, [x or 0.0 for x in first[1:]]
-    gram = [flat[i * len(weights):(i + 1) * len(weights)] for i in n]
+    groups = stored(rows.groupBy("_posterior").agg(F.sum("_tokens").alias("_tokens")), "posterior-groups")
+    total = groups.agg(F.sum("_tokens")).first()[0]
     if not total:
-        return []
-    scale = [gram[i][i] for i in n]
-    bound = max(sum(gram[i][j] / math.sqrt(scale[i] * scale[j]) for j in n if scale[j]) for i in n if scale[i])
+        return [], [0.0 for _ in n]
     steps: list[list[float]] = []
-    while len(steps) < STEPS:
-        read = F.col("_tokens") * rate("_posterior", steps)
-        now = rows.select("_posterior", read.alias("read")).agg(*(F.sum(F.col("read") * F.col("_posterior")[i]) for i in n)).first()
-        off = [now[i] - weights[i] * total for i in n]
-        if max(map(abs, off)) <= TOLERANCE * total:
+    best, best_gaps, least = 0, [0.0 for _ in n], math.inf
+    while len(steps) - best <= PATIENCE:
+        now = groups.select("_posterior", "_tokens", rate("_posterior", steps).alias("rate"))
+        share = [F.col("_tokens") / total * F.col("_posterior")[i] for i in n]
+        # Documents at rate 0 don't follow a step, so the curvature is that of the others.
+        read = [F.sum(F.when(F.col("rate") > 0, share[i] * F.col("_posterior")[j])) for i in n for j in n]
+        found = [x or 0.0 for x in now.agg(*(F.sum(F.col("rate") * share[i]) for i in n), *read).first()]
+        gaps = [found[i] - weights[i] for i in n]
+        error = sum(g * g for g in gaps)
+        if error < least:
+            best, best_gaps, least = len(steps), gaps, error
+        if max(map(abs, gaps)) <= TOLERANCE or not math.isfinite(error):
             break
-        steps.append([off[i] / scale[i] / bound if scale[i] else 0.0 for i in n])
-    return steps
+        curvature = np.array(found[len(weights):]).reshape(len(weights), -1)
+        steps.append((np.linalg.pinv(curvature, rcond=1e-9, hermitian=True) @ gaps).tolist())
+    return steps[:best], best_gaps
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -146,7 +158,9 @@ def label_domains(labels: DataFrame) -> DataFrame:
 def _fit(spark: SparkSession, docs: DataFrame, folder: str, targets: dict[str, float]) -> tuple[DataFrame, DomainModel, list]:
     model = learn_domains(docs, label_domains(read_corpus(spark, folder, "labels")), tuple(targets))
     rows = stored(with_posteriors(docs.select("doc_id", "text"), model).select("doc_id", "_tokens", "_posterior"), "posteriors")
-    return rows, model, fit_rates(rows, list(targets.values()))
+    steps, gaps = fit_rates(rows, list(targets.values()))
+    log.info("words above or below target, as shares of all words: %s", dict(zip(targets, gaps)))
+    return rows, model, steps
 
 
 def mixing_report(spark: SparkSession, folder: str, targets: dict[str, float] | None = None) -> DataFrame:

@@ -226,10 +226,20 @@ def test_words_with_symbols_attached_tell_domains(spark):
 
 def test_rates_meet_targets(spark, nothing):
     rows = spark.createDataFrame([(100, [0.9, 0.1]), (300, [0.2, 0.8]), (0, [0.5, 0.5])] * 20, "_tokens long, _posterior array<double>")
-    steps = mixing.fit_rates(rows, [0.6, 0.4])
+    steps, gaps = mixing.fit_rates(rows, [0.6, 0.4])
     read = F.col("_tokens") * mixing.rate("_posterior", steps)
     got = rows.agg(*(F.sum(read * F.col("_posterior")[i]) for i in (0, 1))).first()
-    assert got[0] == pytest.approx(4800, rel=0.01) and got[1] == pytest.approx(3200, rel=0.01)
-    assert mixing.fit_rates(rows.where("false"), [0.6, 0.4]) == []
+    assert got[0] == pytest.approx(4800, rel=0.001) and got[1] == pytest.approx(3200, rel=0.001) and max(map(abs, gaps)) < 0.001
+    # No document is without words of the second domain, so a fit without any misses the first target or the second.
+    _, gaps = mixing.fit_rates(rows, [1.0, 0.0])
+    assert 0.01 < max(map(abs, gaps)) < 0.2
+    assert mixing.fit_rates(rows.where("false"), [0.6, 0.4]) == ([], [0.0, 0.0])
     model = mixing.learn_domains(nothing, nothing.select("doc_id", F.lit("a").alias("domain")), ("a", "b"))
     assert model.weights == {}
+
+
+def test_mix_of_the_corpus_meets_its_targets(spark):
+    got = mixing.mixing_report(spark, sample_dir("sf0.01"))
+    share = {name: F.sum(F.col("n_words") * F.col("rate") * F.col(f"p_{name}")) / F.sum("n_words") for name in mixing.TARGETS}
+    mix = got.agg(*(value.alias(name) for name, value in share.items())).first().asDict()
+    assert mix == pytest.approx(mixing.TARGETS, abs=0.001)
