@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -13,7 +13,6 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantmetrics.llm.text import read_corpus
 from plantmetrics.sources.warehouse import Warehouse, new_run_id
 
 # How byte-level vocabularies split a text before merging bytes.
@@ -102,16 +101,24 @@ class TokenTotals:
         return True
 
 
-def inserted(docs: DataFrame, vocabulary: str | Path) -> DataFrame:
-    """``docs`` as a batch of inserts, counted with ``vocabulary``, whose file name is the tokenizer version."""
-    counted = count_tokens(docs.select("source", "lang", "text"), vocabulary)
-    return counted.select("source", "lang", F.lit(Path(vocabulary).stem).alias("tokenizer"),
-                          F.lit("insert").alias("change"), "n_tokens", F.lit(0).cast("long").alias("old_tokens"))
+def count_changes(changes: DataFrame, vocabulary: str | Path) -> DataFrame:
+    """Changes of documents as changes of counts, for :meth:`TokenTotals.apply`.
+
+    ``changes`` has ``source``, ``lang``, ``change``, ``text`` (of a deleted document the one it had) and
+    ``old_text`` (what a revision replaces).  The vocabulary's file name is the tokenizer version.
+    """
+    counted = count_tokens(count_tokens(changes, vocabulary), vocabulary, "old_text", "old_tokens")
+    return counted.select("source", "lang", F.lit(Path(vocabulary).stem).alias("tokenizer"), "change", "n_tokens", "old_tokens")
 
 
-def token_totals(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after loading the whole corpus as one batch."""
+def totals_after(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]], vocabulary: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer after ``batches``, pairs of an id and document changes.
+
+    The batches are applied in turn to empty totals; an id that comes again changes nothing.  Without
+    ``vocabulary``, the rank file is the one in TOKENIZER_DIR.
+    """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     totals = TokenTotals.scratch(spark)
-    totals.apply("documents", inserted(read_corpus(spark, folder), path))
+    for batch_id, changes in batches:
+        totals.apply(batch_id, count_changes(changes, path))
     return totals.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import random
@@ -171,6 +172,20 @@ def test_token_batches_take_effect_once(spark):
     assert [tuple(r) for r in totals.read().collect()] == [("s", "en", "v1", 1 + 1, 13)]
 
 
+def test_token_totals_after_changed_documents(spark, tmp_path):
+    # A vocabulary of single bytes, so a text has as many tokens as bytes.
+    ranks = tmp_path / "bytes.tiktoken"
+    ranks.write_bytes(b"".join(base64.b64encode(bytes([i])) + b" %d\n" % i for i in range(256)))
+
+    def changes(*rows):
+        return spark.createDataFrame(rows, "source string, lang string, change string, text string, old_text string")
+
+    first = changes(("s", "de", "insert", "Straße", None), ("s", "de", "insert", None, None), ("t", None, "insert", LONG, None), ("t", None, "insert", "", None))
+    second = changes(("s", "de", "revise", "Haus", "Straße"), ("t", None, "delete", "", None))
+    got = tokens.totals_after(spark, [("a", first), ("b", second), ("b", second), ("a", first), ("c", first.where("false"))], str(ranks))
+    assert {tuple(r) for r in got.collect()} == {("s", "de", "bytes", 2, 4), ("t", None, "bytes", 1, len(LONG))}
+
+
 def test_warc_derivatives(spark):
     page = "<title>A &amp; B</title><script>x</script><p>caf\xe9<br>1 < 2"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-A: 1\r\nX-A: 2\r\n\r\n" + page.encode("latin-1")
