@@ -245,7 +245,7 @@ def test_rates_meet_targets(spark, nothing):
     read = F.col("_tokens") * mixing.rate("_posterior", steps)
     got = rows.agg(*(F.sum(read * F.col("_posterior")[i]) for i in (0, 1))).first()
     assert got[0] == pytest.approx(4800, rel=0.001) and got[1] == pytest.approx(3200, rel=0.001) and max(map(abs, gaps)) < 0.001
-    # No document is without words of the second domain, so a fit without any misses the first target or the second.
+    # Every document belongs to the second domain in part, so no rates give the first domain all words and the second none.
     _, gaps = mixing.fit_rates(rows, [1.0, 0.0])
     assert 0.01 < max(map(abs, gaps)) < 0.2
     assert mixing.fit_rates(rows.where("false"), [0.6, 0.4]) == ([], [0.0, 0.0])
