@@ -105,10 +105,23 @@ def check_references(raw: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-def staging_row_counts(admitted: Staging) -> DataFrame:
-    """Admitted rows per staging log."""
-    return _union([df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(t).alias("table_name"), "row_count") for t, df in admitted.items()])
+def staging_row_counts(staging: Staging) -> DataFrame:
+    """Rows per staging log; stops, runs and counts only of shifts in ``shift_log``.
+
+    Rows are counted per shift before the join, so a shift with very many
+    stops adds one partial row per task.
+    """
+    shifts = staging.shift_log.select("shift_log_id")
+    out = []
+    for t, df in staging.items():
+        if t == "shift_log":
+            rows = df.agg(F.count(F.lit(1)).alias("row_count"))
+        else:
+            per_shift = df.groupBy("shift_log_id").agg(F.count(F.lit(1)).alias("_n"))
+            rows = per_shift.join(shifts, "shift_log_id", "left_semi").agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"))
+        out.append(rows.select(F.lit(t).alias("table_name"), "row_count"))
+    return _union(out)
 
 
 def shift_audit(shifts: DataFrame, stops: DataFrame) -> DataFrame:

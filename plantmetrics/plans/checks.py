@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantmetrics.operators import checks as C
 from plantmetrics.operators import facts
-from plantmetrics.operators.admission import admitted_shifts, of_admitted_shifts, rule_admitted
+from plantmetrics.operators.admission import admitted_shifts, rule_admitted
 from plantmetrics.sources.tables import Staging
 from plantmetrics.plans.context import Plant
 
@@ -43,15 +43,9 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Admitted rows per staging log."""
-    p = Plant(spark, root)
-    a = p.admitted
-    ids = a.shifts.select("shift_log_id")
+    a = Plant(spark, root).admitted
     return C.staging_row_counts(Staging(
-        shift_log=a.shifts,
-        downtime_events=of_admitted_shifts(a.stops, ids),
-        production_log=of_admitted_shifts(a.runs, ids),
-        quality_log=of_admitted_shifts(a.counts, ids),
-    ))
+        shift_log=a.shifts, downtime_events=a.stops, production_log=a.runs, quality_log=a.counts))
 
 
 def shift_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -62,6 +63,14 @@ def test_scrap_fact(plant):
     assert sum(r.scrap_pieces for r in rows) == 135
 
 
+def test_row_counts_with_one_dominant_shift(spark):
+    admitted = admit(golden.staging(spark))
+    ids = spark.range(5000).select(F.when(F.col("id") < 4990, 1).when(F.col("id") < 4995, 3).otherwise(-7).cast("long").alias("shift_log_id"))
+    crowded = replace(admitted, downtime_events=ids, quality_log=ids.where("false"))
+    counts = {r.table_name: r.row_count for r in C.staging_row_counts(crowded).collect()}
+    assert counts == {"shift_log": 10, "downtime_events": 4995, "production_log": 11, "quality_log": 0}
+
+
 def test_checks(spark, plant):
     data, _ = plant
     admitted = admit(golden.staging(spark))
