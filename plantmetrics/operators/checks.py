@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plantmetrics.functions.exact import micros_between, micros_to_seconds
 from plantmetrics.operators.admission import collapse_copies, row_rules
+from plantmetrics.operators.id_blocks import blocks_with_repeats, blocks_with_unmatched, in_blocks
 from plantmetrics.operators.intervals import overlap_flags
 from plantmetrics.operators.summaries import downtime_micros
 from plantmetrics.sources.schemas import LOG_IDS, STAGING_LOGS
@@ -56,18 +57,21 @@ def repeated_keys(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
 
 def check_unique(raw: dict[str, DataFrame], admitted_shifts: DataFrame,
                  oee_rows: DataFrame) -> DataFrame:
-    """Repeated primary keys and natural codes (raw), shift triples (admitted) and OEE grains."""
-    keys = {
-        "shift_log": ["shift_log_id"],
-        "downtime_events": ["downtime_event_id"],
-        "production_log": ["production_log_id"],
-        "quality_log": ["quality_log_id"],
-        "machine_master": ["machine_code"],
-        "product_master": ["product_code"],
-        "downtime_reasons": ["reason_code"],
-        "scrap_reasons": ["scrap_reason_code"],
+    """Repeated primary keys and natural codes (raw), shift triples (admitted) and OEE grains.
+
+    Bitmaps find the blocks of ids that hold a repeated one; only rows of those
+    blocks are grouped by id, so a log without repeats is never shuffled by id.
+    """
+    codes = {
+        "machine_master": "machine_code",
+        "product_master": "product_code",
+        "downtime_reasons": "reason_code",
+        "scrap_reasons": "scrap_reason_code",
     }
-    checks = [repeated_keys(raw[t].select(*k), t, k) for t, k in keys.items()]
+    ids = {t: raw[t].select(key) for t, key in LOG_IDS.items()}
+    blocks = blocks_with_repeats(ids)
+    checks = [repeated_keys(in_blocks(df, LOG_IDS[t], blocks[t]), t, [LOG_IDS[t]]) for t, df in ids.items()]
+    checks += [repeated_keys(raw[t].select(k), t, [k]) for t, k in codes.items()]
     checks.append(repeated_keys(admitted_shifts, "shift_log",
                                 ["shift_date", "machine_code", "shift_type"]))
     checks.append(repeated_keys(oee_rows, "oee_by_shift",
@@ -88,18 +92,26 @@ def broken_references(child: DataFrame, child_id: str, column: str, parent: Data
 
 
 def check_references(raw: dict[str, DataFrame]) -> DataFrame:
-    """Rows breaking a reference from a log to its shift or to a master code."""
+    """Rows breaking a reference from a log to its shift or to a master code.
+
+    Bitmaps find the blocks of shift ids where a log names a missing shift; only
+    rows of those blocks are compared one by one, so a sound log is never
+    shuffled by shift.
+    """
     refs = [
-        ("downtime_events", "shift_log_id", "shift_log", "shift_log_id"),
-        ("production_log", "shift_log_id", "shift_log", "shift_log_id"),
-        ("quality_log", "shift_log_id", "shift_log", "shift_log_id"),
         ("shift_log", "machine_code", "machine_master", "machine_code"),
         ("production_log", "product_code", "product_master", "product_code"),
         ("quality_log", "product_code", "product_master", "product_code"),
         ("downtime_events", "downtime_reason_code", "downtime_reasons", "reason_code"),
         ("quality_log", "scrap_reason_code", "scrap_reasons", "scrap_reason_code"),
     ]
+    shift = "shift_log_id"
+    shifts = raw["shift_log"].select(shift)
+    blocks = blocks_with_unmatched({t: raw[t].select(shift) for t in STAGING_LOGS if t != "shift_log"}, shifts)
     return _union([
+        broken_references(in_blocks(raw[t], shift, found), LOG_IDS[t], shift, in_blocks(shifts, shift, found), shift, f"{t}.{shift}")
+        for t, found in blocks.items()
+    ] + [
         broken_references(raw[c], LOG_IDS[c], col, raw[p], pcol, f"{c}.{col}")
         for c, col, p, pcol in refs
     ])

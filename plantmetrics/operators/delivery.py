@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantmetrics.operators.admission import collapse_copies, passes_rules
+from plantmetrics.operators.id_blocks import blocks_of, count_ids, in_blocks
 from plantmetrics.operators.keys import bounded_broadcast
 from plantmetrics.session import ensure_checkpoint_dir
 from plantmetrics.sources.schemas import LOG_IDS, SCHEMAS, STAGING_LOGS
@@ -36,21 +37,23 @@ def append_delivery(spark: SparkSession, root: str, delivery: Staging) -> DataFr
     # Shifts come first, so that their children find them.
     for table in STAGING_LOGS:
         key, columns = LOG_IDS[table], SCHEMAS[table].names
-        # Only the id column of the stored log is read.
-        known = stored_log(spark, root, table).select(key, F.lit(True).alias("is_known")).distinct()
+        # Of the stored log only ids are read, and only those near delivered ones are shuffled.
+        stored = in_blocks(stored_log(spark, root, table).select(key), key, blocks_of(delivery.get(table).select(key)))
+        known = stored.distinct().withColumn("is_known", F.lit(True))
         rows = collapse_copies(delivery.get(table).select(*columns), table).join(known, key, "left")
         outcome = F.when(F.col("is_known"), "known").when(~passes_rules(table), "broken")
         if table != "shift_log":
             # Each shift is looked up once, however many rows name it.
             named = delivery.get(table).select("shift_log_id").distinct()
-            missing = named.join(stored_log(spark, root, "shift_log").select("shift_log_id"), "shift_log_id", "left_anti")
+            shifts = in_blocks(stored_log(spark, root, "shift_log").select("shift_log_id"), "shift_log_id", blocks_of(named))
+            missing = named.join(shifts, "shift_log_id", "left_anti")
             rows = rows.join(bounded_broadcast(missing.withColumn("is_orphan", F.lit(True)).checkpoint()), "shift_log_id", "left")
             outcome = outcome.when(F.col("is_orphan"), "orphan")
         # Fixed before the append, so that the log's new rows can't change the outcome.
         judged = rows.select(*columns, outcome.otherwise("appended").alias("outcome")).checkpoint()
         judged.where("outcome = 'appended'").select(*columns).write.mode("append").parquet(f"{root}/{table}")
         per = [F.count_if(F.col("outcome") == o).alias(f"{o}_ids") for o in OUTCOMES]
-        after = stored_log(spark, root, table).select(key).distinct().count()
+        after = count_ids(stored_log(spark, root, table).select(key))
         counts.append(judged.agg(F.count(F.lit(1)).alias("delivered_ids"), *per).select(
             F.lit(table).alias("table_name"), "delivered_ids", *(f"{o}_ids" for o in OUTCOMES), F.lit(after).cast("long").alias("stored_after")))
     return reduce(DataFrame.unionByName, counts)
