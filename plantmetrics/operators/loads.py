@@ -30,8 +30,9 @@ from plantmetrics.sources.warehouse import Warehouse, new_run_id
 STAGING = "staging"
 DIMENSIONS = "dimensions"
 FACTS = "facts"
-ADMITTED = "admitted"
-REFUSED = "refused"
+# Stored logs are split by the month of their shifts (yyyyMM); refused rows form a part of their own.
+MONTH = "month"
+REFUSED = 0
 
 
 class LoadError(RuntimeError):
@@ -94,74 +95,88 @@ class IngestResult:
     counts: DataFrame
 
 
-def _tag(rows: DataFrame, table: str, shift_ids: DataFrame | None) -> DataFrame:
+def shift_month() -> Column:
+    """Month of a shift row as yyyyMM."""
+    return F.year("shift_date") * 100 + F.month("shift_date")
+
+
+def _tag(rows: DataFrame, table: str, shifts: DataFrame | None) -> DataFrame:
+    """Rows with the rules they break and their month; ``shifts`` gives the months of admitted shifts."""
     tagged = rows.withColumn("broken_rules", broken_rule_names(table))
-    if shift_ids is not None:
-        ok = shift_ids.select("shift_log_id", F.lit(True).alias("_shift_ok"))
-        tagged = tagged.join(ok, "shift_log_id", "left").withColumn(
+    if shifts is None:
+        tagged = tagged.withColumn(MONTH, shift_month())
+    else:
+        tagged = tagged.join(shifts, "shift_log_id", "left").withColumn(
             "broken_rules",
-            F.when(F.col("_shift_ok").isNull(), F.array_append("broken_rules", F.lit(MISSING_SHIFT)))
-            .otherwise(F.col("broken_rules"))).drop("_shift_ok")
-    status = F.when(F.size("broken_rules") == 0, F.lit(ADMITTED)).otherwise(F.lit(REFUSED))
-    return tagged.withColumn("status", status)
+            F.when(F.col(MONTH).isNull(), F.array_append("broken_rules", F.lit(MISSING_SHIFT)))
+            .otherwise(F.col("broken_rules")))
+    return tagged.withColumn(MONTH, F.when(F.size("broken_rules") == 0, F.col(MONTH)).otherwise(F.lit(REFUSED)))
 
 
 def ingest_staging(warehouse: Warehouse, raw: Staging) -> IngestResult:
     """Admit the four raw logs and publish admitted and refused rows as one staging run.
 
-    Each log is written once, partitioned by ``status``: admitted rows and
-    refused rows (with ``broken_rules``) come from the same pass.  Shifts are
-    written first, so children are checked against the admitted shifts as
-    written, without recomputing them.
+    Each log is written once, split by the month of its shifts; refused rows
+    (with ``broken_rules``) form a part of their own.  Shifts are written first,
+    so children are checked against the admitted shifts as written, without
+    recomputing them.
     """
     rid = new_run_id()
     written: dict[str, int] = {}
     stats = []
-    shift_ids = None
-    spark = warehouse.spark
+    shifts = None
     for table in STAGING_LOGS:
         df = raw.get(table)
-        tagged = _tag(collapse_copies(df, table), table, shift_ids)
-        admitted = Observation()
-        written[table] = warehouse.write(STAGING, rid, table, tagged.observe(
-            admitted, F.count_if(F.col("status") == ADMITTED).alias("rows")), partition_by=["status"])
+        parts = warehouse.write_by(STAGING, rid, table, _tag(collapse_copies(df, table), table, shifts), MONTH)
+        written |= parts
         if table == "shift_log":
-            shift_ids = warehouse.written(STAGING, rid, table).where(F.col("status") == ADMITTED).select("shift_log_id")
-        kept = int(admitted.get["rows"])
+            shifts = warehouse.written(STAGING, rid, table).where(F.col(MONTH) != REFUSED).select("shift_log_id", MONTH)
+        kept, refused = sum(parts.values()), parts.get(warehouse.part(table, MONTH, REFUSED), 0)
         # Copies dropped = rows sent minus rows kept (one per id); Parquet footers hold the rows sent.
-        stats.append((table, kept, written[table] - kept, df.count() - written[table]))
+        stats.append((table, kept - refused, refused, df.count() - kept))
     warehouse.commit(STAGING, rid, written)
-    out = spark.createDataFrame(
+    out = warehouse.spark.createDataFrame(
         stats, "table_name string, admitted_rows long, refused_rows long, repeated_copies long")
     return IngestResult(rid, out)
 
 
-def admitted_log(warehouse: Warehouse, table: str, run_id: str | None = None) -> DataFrame:
-    """Admitted rows of a published staging log (partition-pruned read)."""
-    stored = warehouse.read(STAGING, table, run_id)
-    return stored.where(F.col("status") == ADMITTED).drop("status", "broken_rules")
+def admitted_log(warehouse: Warehouse, table: str, run_id: str | None = None, months: list[int] | None = None) -> DataFrame:
+    """Admitted rows of a published staging log, or only those of some ``months`` (yyyyMM), whose folders alone are opened."""
+    refused = warehouse.part(table, MONTH, REFUSED)
+    parts = [r for r in warehouse.records(STAGING, run_id) if r["table_name"].startswith(f"{table}/") and r["table_name"] != refused]
+    if months is not None:
+        wanted = {warehouse.part(table, MONTH, m) for m in months}
+        parts = [r for r in parts if r["table_name"] in wanted]
+    stored = warehouse.read_records(STAGING, parts)
+    return warehouse.spark.createDataFrame([], SCHEMAS[table]) if stored is None else stored.drop("broken_rules")
 
 
-def admitted_staging(warehouse: Warehouse, run_id: str | None = None) -> Staging:
+def admitted_staging(warehouse: Warehouse, run_id: str | None = None, months: list[int] | None = None) -> Staging:
     rid = run_id or warehouse.latest(STAGING)
-    return Staging(*(admitted_log(warehouse, t, rid) for t in STAGING_LOGS))
+    return Staging(*(admitted_log(warehouse, t, rid, months) for t in STAGING_LOGS))
 
 
 def purge_shifts(warehouse: Warehouse, shift_ids: DataFrame) -> str:
     """Publish a staging run without the given shifts and all their stops, runs and quality rows.
 
-    Refused rows stay as they were.  Returns the new staging run id.
+    Only months that hold one of these shifts are written again; the files of
+    other months and of refused rows are carried over.  Returns the new staging
+    run id.
     """
     prev = warehouse.latest(STAGING)
     rid = new_run_id()
     ids = shift_ids.select("shift_log_id").distinct()
+    hit = admitted_log(warehouse, "shift_log", prev).join(ids, "shift_log_id", "left_semi")
+    months = [r[MONTH] for r in hit.select(shift_month().alias(MONTH)).distinct().collect()]
+    earlier = {r["table_name"]: r for r in warehouse.records(STAGING, prev)}
     written = {}
     for table in STAGING_LOGS:
-        stored = warehouse.read(STAGING, table, prev)
-        keep = stored.where(F.col("status") == REFUSED).unionByName(
-            stored.where(F.col("status") == ADMITTED).join(ids, "shift_log_id", "left_anti"))
-        written[table] = warehouse.write(STAGING, rid, table, keep, partition_by=["status"])
-    warehouse.commit(STAGING, rid, written)
+        for month in months:
+            part = warehouse.part(table, MONTH, month)
+            if part in earlier:
+                stored = warehouse.read_records(STAGING, [earlier[part]])
+                written[part] = warehouse.write(STAGING, rid, part, stored.join(ids, "shift_log_id", "left_anti"))
+    warehouse.commit(STAGING, rid, written, carried=[r for part, r in earlier.items() if part not in written])
     return rid
 
 
@@ -186,10 +201,9 @@ def load_batches(warehouse: Warehouse, raw: Staging) -> DataFrame:
     written = {"batches": warehouse.write(STAGING, rid, "batches", batches.withColumn("stored", F.col("broken_rows") == 0))}
     batches = warehouse.written(STAGING, rid, "batches")
     # Rows of a stored batch break no rule, so its machine and date are never null.
-    sound = shifts.join(batches.where("stored"), batch, "left_semi").select("shift_log_id")
+    sound = shifts.join(batches.where("stored"), batch, "left_semi").select("shift_log_id", shift_month().alias(MONTH))
     for table, rows in tagged.items():
-        kept = rows.join(sound, "shift_log_id", "left_semi").withColumn("status", F.lit(ADMITTED))
-        written[table] = warehouse.write(STAGING, rid, table, kept, partition_by=["status"])
+        written |= warehouse.write_by(STAGING, rid, table, rows.join(sound, "shift_log_id"), MONTH)
     warehouse.commit(STAGING, rid, written)
     return batches
 
@@ -354,8 +368,8 @@ def refresh_facts(warehouse: Warehouse, data: facts.Admitted, codes: facts.CodeS
     return FactRun(rid, written, _totals(warehouse, rid))
 
 
-def staged_inputs(warehouse: Warehouse, run_id: str | None = None) -> facts.Admitted:
-    """Admitted staging of a published run, as fact inputs (already admitted: no re-check)."""
-    st = admitted_staging(warehouse, run_id)
+def staged_inputs(warehouse: Warehouse, run_id: str | None = None, months: list[int] | None = None) -> facts.Admitted:
+    """Admitted staging of a published run, or some of its ``months``, as fact inputs (already admitted: no re-check)."""
+    st = admitted_staging(warehouse, run_id, months)
     return facts.Admitted(shifts=st.shift_log, stops=st.downtime_events,
                           runs=st.production_log, counts=st.quality_log)

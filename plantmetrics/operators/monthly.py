@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantmetrics.operators import facts
-from plantmetrics.operators.loads import LoadError
+from plantmetrics.operators.loads import MONTH, REFUSED, STAGING, LoadError, staged_inputs
 from plantmetrics.operators.reports import FACTORS, mean_parts
 from plantmetrics.sources.warehouse import Warehouse, new_run_id
 
 MONTHLY = "monthly_facts"
-PRINTS, SUMS = "fingerprints", "oee_sums"
-MONTH = "month"
+PRINTS, SUMS, SOURCES = "fingerprints", "oee_sums", "sources"
 GRAIN = ["date_key", "machine_code", "product_code", "shift_type"]
 
 
@@ -70,19 +69,30 @@ def _with_ids(source: DataFrame, previous: DataFrame | None, top: int) -> DataFr
         "fact_id", F.coalesce("known_id", new)).drop("known_id")
 
 
-def refresh_months(warehouse: Warehouse, data: facts.Admitted, codes: facts.CodeSets) -> DataFrame:
+def _of_months(data: facts.Admitted, months: list[int]) -> facts.Admitted:
+    return replace(data, shifts=in_months(data.shifts, months), unplaced_shifts=data.unplaced_shifts and in_months(data.unplaced_shifts, months))
+
+
+def refresh_months(warehouse: Warehouse, data: facts.Admitted, codes: facts.CodeSets, months: list[int] | None = None,
+                   sources: dict[str, str] | None = None) -> DataFrame:
     """Bring the three facts up to date and publish them together; only changed months are written.
 
     Returns one row per fact and month that has rows: ``fact_name``, ``month`` (yyyyMM), ``row_count``
     and whether it was ``rewritten``.  A run that finds no change publishes nothing.  OEE rows keep
     their ``fact_id`` by grain; a repeated grain raises :class:`LoadError`, and nothing is published.
+
+    With ``months`` (yyyyMM), only these are built and compared, and ``data`` need not hold others.
+    ``sources`` are names and versions of what the facts were built from, stored beside them.
     """
     rid = new_run_id()
-    prints = reduce(DataFrame.unionByName, [fingerprints(df).withColumn("fact_name", F.lit(name)) for name, df in build(data, codes).items()])
+    scope = data if months is None else _of_months(data, months)
+    prints = reduce(DataFrame.unionByName, [fingerprints(df).withColumn("fact_name", F.lit(name)) for name, df in build(scope, codes).items()])
     earlier = {r["table_name"]: r for r in warehouse.records(MONTHLY)}
     known = {} if PRINTS not in earlier else {(r["fact_name"], r[MONTH]): r for r in warehouse.read_records(MONTHLY, [earlier[PRINTS]]).collect()}
     # One row per fact and month, however many rows the facts have.
     now = {(r["fact_name"], r[MONTH]): r for r in prints.collect()}
+    if months is not None:
+        now |= {key: r for key, r in known.items() if key[1] not in months}
     measures = ("row_count", "print_1", "print_2")
     changed = {key for key, r in now.items() if key not in known or any(r[m] != known[key][m] for m in measures)}
     result = warehouse.spark.createDataFrame([(*key, r["row_count"], key in changed) for key, r in sorted(now.items())],
@@ -93,35 +103,61 @@ def refresh_months(warehouse: Warehouse, data: facts.Admitted, codes: facts.Code
     written = {}
     top = max((r["top_id"] for r in known.values()), default=0)
     for name in ("oee", "downtime", "scrap"):
-        months = sorted(month for fact, month in changed if fact == name)
-        if not months:
+        due = sorted(month for fact, month in changed if fact == name)
+        if not due:
             continue
-        part = replace(data, shifts=in_months(data.shifts, months),
-                       unplaced_shifts=data.unplaced_shifts and in_months(data.unplaced_shifts, months))
-        fact = build(part, codes)[name]
+        fact = build(_of_months(data, due), codes)[name]
         if name == "oee":
-            stored = [earlier[p] for m in months if (p := warehouse.part(name, MONTH, m)) in earlier]
+            stored = [earlier[p] for m in due if (p := warehouse.part(name, MONTH, m)) in earlier]
             fact = _with_ids(fact, warehouse.read_records(MONTHLY, stored), top)
-        warehouse.write_parts(MONTHLY, rid, name, fact.withColumn(MONTH, _month()), MONTH, months)
-        written |= {warehouse.part(name, MONTH, m): now[name, m]["row_count"] for m in months}
+        warehouse.write_parts(MONTHLY, rid, name, fact.withColumn(MONTH, _month()), MONTH, due)
+        written |= {warehouse.part(name, MONTH, m): now[name, m]["row_count"] for m in due}
         if name == "oee":
             new = warehouse.spark.read.schema(fact.schema).parquet(warehouse.path(MONTHLY, rid, name))
             if not new.groupBy(*GRAIN).count().where("count > 1").isEmpty():
                 raise LoadError("OEE rows repeat a grain; nothing was published")
             day = (_month() * 100 + 1).alias("date_key")
             sums = mean_parts(new, [day, "machine_code", "product_code", "shift_type"], list(FACTORS)).withColumn(MONTH, _month())
-            warehouse.write_parts(MONTHLY, rid, SUMS, sums, MONTH, months)
-            written |= {warehouse.part(SUMS, MONTH, m): now[name, m]["row_count"] for m in months}
+            warehouse.write_parts(MONTHLY, rid, SUMS, sums, MONTH, due)
+            written |= {warehouse.part(SUMS, MONTH, m): now[name, m]["row_count"] for m in due}
             top = max(top, new.agg(F.max("fact_id")).first()[0] or 0)
     rows = [(*key, *(r[m] for m in measures), top) for key, r in now.items()]
     kept = warehouse.spark.createDataFrame(rows, f"fact_name string, {MONTH} int, row_count long, print_1 decimal(38,0), print_2 decimal(38,0), top_id long")
     written[PRINTS] = warehouse.write(MONTHLY, rid, PRINTS, kept.coalesce(1))
+    if sources:
+        versions = warehouse.spark.createDataFrame(sorted(sources.items()), "source string, version string")
+        written[SOURCES] = warehouse.write(MONTHLY, rid, SOURCES, versions.coalesce(1))
     same = [(name, month) for fact, month in now.keys() - changed for name in ((fact, SUMS) if fact == "oee" else (fact,))]
     carried = [earlier[warehouse.part(name, MONTH, month)] for name, month in same]
     warehouse.commit(MONTHLY, rid, written, carried=carried)
     return result
 
 
+def _code_versions(codes: facts.CodeSets) -> dict[str, str]:
+    """A fingerprint of each code set."""
+    sets = [df.select(F.lit(name).alias("source"), F.xxhash64(df.columns[0]).cast("decimal(38,0)").alias("print")) for name, df in vars(codes).items()]
+    prints = reduce(DataFrame.unionByName, sets).groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.sum("print").alias("print"))
+    return {r["source"]: f"{r['n']}/{r['print']}" for r in prints.collect()}
+
+
+def refresh_staged(warehouse: Warehouse, codes: facts.CodeSets) -> DataFrame:
+    """:func:`refresh_months` over the warehouse's own staging, reading only months that were written since the last refresh.
+
+    Months whose staging files were carried over from run to run, as a purge of shifts does with all
+    months but its own, are neither read nor built.  New or dropped codes may touch any month, so
+    after such a change every month is built and compared.
+    """
+    staged = {r["table_name"]: r["written_in"] for r in warehouse.records(STAGING) if f"/{MONTH}=" in r["table_name"]}
+    stored = warehouse.read(MONTHLY, SOURCES)
+    known = {} if stored is None else {r["source"]: r["version"] for r in stored.collect()}
+    now = staged | _code_versions(codes)
+    moved = {source for source, _ in now.items() ^ known.items()}
+    months = None
+    if known and all("=" in source for source in moved):
+        months = sorted({int(source.rpartition("=")[2]) for source in moved} - {REFUSED})
+    return refresh_months(warehouse, staged_inputs(warehouse, months=months), codes, months, sources=now)
+
+
 def read_fact(warehouse: Warehouse, name: str, months: list[int] | None = None) -> DataFrame | None:
     """The stored fact ``name``, or only some of its ``months`` (yyyyMM), whose folders alone are opened.
 

@@ -67,16 +67,11 @@ class Warehouse:
     def path(self, area: str, run_id: str, table: str) -> str:
         return f"{self.root}/{area}/{run_id}/{table}"
 
-    def write(self, area: str, run_id: str, table: str, df: DataFrame,
-              partition_by: list[str] | None = None) -> int:
+    def write(self, area: str, run_id: str, table: str, df: DataFrame) -> int:
         """Write ``df`` as ``table`` of run ``run_id``; returns the rows written (one pass)."""
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         path = self.path(area, run_id, table)
-        writer.parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         self._schemas[path] = df.schema.json()
         return int(obs.get["rows"])
 
@@ -90,6 +85,19 @@ class Warehouse:
         for value in values:
             self._schemas[self.path(area, run_id, self.part(table, by, value))] = schema
 
+    def write_by(self, area: str, run_id: str, table: str, df: DataFrame, by: str) -> dict[str, int]:
+        """Write ``df`` in one folder per value of ``by``; returns the rows of each part by its name.
+
+        Rows are gathered by value first, so that a task doesn't open a small file for every value; a value with very
+        many rows is spread over several tasks.
+        """
+        self.write_parts(area, run_id, table, df.hint("rebalance", F.col(by)), by, [])
+        self._schemas[self.path(area, run_id, table)] = df.schema.json()
+        # Parquet footers hold the counts.
+        counts = {self.part(table, by, r[by]): r["count"] for r in self.written(area, run_id, table).groupBy(by).count().collect()}
+        self._schemas |= {self.path(area, run_id, part): df.drop(by).schema.json() for part in counts}
+        return counts
+
     @staticmethod
     def part(table: str, by: str, value: object) -> str:
         return f"{table}/{by}={value}"

@@ -150,6 +150,21 @@ def test_purge_of_all_shifts(spark):
     assert all(df.isEmpty() for _, df in L.admitted_staging(wh).items())
 
 
+def test_purge_rewrites_only_the_months_of_its_shifts(spark):
+    wh = Warehouse.scratch(spark, "test")
+    first = L.ingest_staging(wh, golden.staging(spark)).run_id
+    before = {t: set(df.collect()) for t, df in L.admitted_staging(wh).items()}
+    run = L.purge_shifts(wh, spark.createDataFrame([(1,), (1,), (999,)], "shift_log_id long"))
+    rewritten = {r["table_name"] for r in wh.records(L.STAGING) if r["written_in"] == run}
+    assert rewritten == {wh.part(t, L.MONTH, 202602) for t in before}
+    assert {r["written_in"] for r in wh.records(L.STAGING)} == {first, run}
+    for table, df in L.admitted_staging(wh).items():
+        assert set(df.collect()) == {r for r in before[table] if r["shift_log_id"] != 1}
+    march = L.admitted_staging(wh, months=[202603])
+    assert {r[0].month for r in march.shift_log.select("shift_date").collect()} == {3}
+    assert all(f"/{first}/" in f for _, df in march.items() for f in df.inputFiles())
+
+
 def test_event_refresh_carries_oee_files_over(spark):
     wh = Warehouse.scratch(spark, "test")
     first = load(spark, wh)

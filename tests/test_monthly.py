@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 import golden
 import pytest
 from plantmetrics.operators import dimensions, facts, monthly, reports
 from plantmetrics.operators.delivery import append_delivery, stored_log
-from plantmetrics.operators.loads import LoadError
+from plantmetrics.operators.loads import LoadError, ingest_staging, purge_shifts, staged_inputs
 from plantmetrics.sources.schemas import SCHEMAS, STAGING_LOGS
 from plantmetrics.sources.tables import Staging
 from plantmetrics.sources.warehouse import Warehouse
@@ -71,6 +72,32 @@ def test_only_changed_months_are_written(spark, codes):
     assert monthly.read_fact(wh, "downtime", [FEBRUARY]) is None and monthly.read_fact(wh, "downtime").count() > 0
 
 
+def test_refresh_after_a_purge_reads_its_month_only(spark, codes, monkeypatch):
+    wh = monthly.create(Warehouse.scratch(spark))
+    ingest_staging(wh, golden.staging(spark))
+    assert len(rewritten(monthly.refresh_staged(wh, codes))) == 6
+    read = []
+
+    def reading(*args, months=None):
+        read.append(months)
+        return staged_inputs(*args, months=months)
+
+    monkeypatch.setattr(monthly, "staged_inputs", reading)
+    purge_shifts(wh, spark.createDataFrame([(1,)], "shift_log_id long"))
+    result = monthly.refresh_staged(wh, codes)
+    assert rewritten(result) == {(fact, FEBRUARY) for fact in ("oee", "downtime", "scrap")}
+    assert {r["month"] for r in result.collect()} == {FEBRUARY, MARCH}
+    for name, built in monthly.build(staged_inputs(wh), codes).items():
+        assert same_rows(built, monthly.read_fact(wh, name))
+    assert rewritten(monthly.refresh_staged(wh, codes)) == set()
+
+    # A product that left the feeds may have rows in any month.
+    fewer = dataclasses.replace(codes, products=codes.products.where("product_code <> 'PA'"))
+    monthly.refresh_staged(wh, fewer)
+    assert read == [[FEBRUARY], [], None]
+    assert same_rows(monthly.build(staged_inputs(wh), fewer)["oee"], monthly.read_fact(wh, "oee"))
+
+
 def test_repeated_grain_publishes_nothing(spark, codes):
     wh = monthly.create(Warehouse.scratch(spark))
     shifts = golden.shift_rows(extra=[(11, dt.date(2026, 2, 1), "SHIFT_1", "M1")])
