@@ -208,3 +208,36 @@ def restatement(first: DataFrame, final: DataFrame) -> DataFrame:
         F.count_if(F.col("first_oee") != F.col("oee_pct")).alias("changed_rows"))
     return per.select("year", "month", "first_rows", "final_rows", "first_avg_oee", "final_avg_oee",
                       (F.col("final_avg_oee") - F.col("first_avg_oee")).cast(RATIO).alias("restatement"), "changed_rows")
+
+
+def stop_chains(stops: DataFrame, within: dt.timedelta) -> DataFrame:
+    """How often a stop reason is followed by another on the same machine, against what follows any stop.
+
+    ``stops`` has ``machine_code``, ``reason_code``, ``start_time`` and ``end_time``.  A stop is followed by a reason
+    when a stop with it starts at or after its end and at most ``within`` later; however many do, it counts once.
+
+    Time is cut into slices as long as ``within``, so the starts in question lie in the slice of a stop's end or in the
+    next one.  Of the former only the latest start of each reason matters, of the latter the earliest.  A stop thus
+    meets one row per reason, not every stop near it.
+    """
+    length = within // dt.timedelta(microseconds=1)
+    events = stops.select("machine_code", "reason_code", F.unix_micros("start_time").alias("start_us"), F.unix_micros("end_time").alias("end_us"))
+    begun = F.floor(F.col("start_us") / length)
+    seen_from = F.explode(F.array(F.struct(begun.alias("slice"), F.col("start_us").alias("same")),
+                                  F.struct((begun - 1).alias("slice"), F.lit(None).cast("long").alias("same"))))
+    starts = events.select("machine_code", F.col("reason_code").alias("next_reason"), "start_us", seen_from.alias("seen")).groupBy(
+        "machine_code", "next_reason", "seen.slice").agg(
+        F.max("seen.same").alias("latest_here"), F.min(F.when(F.col("seen.same").isNull(), F.col("start_us"))).alias("earliest_after"))
+    ended = events.select("machine_code", F.col("reason_code").alias("first_reason"), "end_us", F.floor(F.col("end_us") / length).alias("slice"))
+    followed = (F.col("latest_here") >= F.col("end_us")) | (F.col("earliest_after") <= F.col("end_us") + length)
+    pairs = ended.join(starts, ["machine_code", "slice"]).where(followed).groupBy("first_reason", "next_reason").agg(
+        F.count(F.lit(1)).alias("followed_stops"))
+
+    # From here on there is at most one row per pair of reasons.
+    counts = events.groupBy(F.col("reason_code").alias("first_reason")).agg(F.count(F.lit(1)).alias("first_stops")).withColumn(
+        "all_stops", F.sum("first_stops").over(Window.partitionBy()))
+    n, first, every = F.col("followed_stops"), F.col("first_stops"), F.col("all_stops")
+    usual = F.col("usually_followed")
+    return pairs.withColumn("usually_followed", F.sum("followed_stops").over(Window.partitionBy("next_reason"))).join(counts, "first_reason").select(
+        "first_reason", "next_reason", "first_stops", "followed_stops", ratio4(n, first).alias("follow_share"), ratio4(usual, every).alias("usual_share"),
+        unscaled_to_decimal(rounded_units(wide(n) * wide(every), wide(first) * wide(usual), 4), 4, "decimal(18,4)").alias("lift"))

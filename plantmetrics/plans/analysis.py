@@ -102,3 +102,9 @@ def oee_restatement(spark: SparkSession, root: str) -> DataFrame:
     p = Plant(spark, root)
     first = facts.oee_by_shift(facts.prepare(published_by_close(p.staging)), p.codes)
     return A.restatement(first, p.oee)
+
+
+def stop_chains(spark: SparkSession, root: str, within: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
+    """Unplanned stops that seem to trigger others, for root causes that single-reason reports hide."""
+    p = Plant(spark, root)
+    return A.stop_chains(facts.downtime_fact(p.admitted, p.codes, also=("start_time", "end_time")).where(~F.col("is_planned")), within)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plantmetrics.operators import dimensions as dims
 from plantmetrics.operators import facts
 from plantmetrics.operators import loads as L
+from plantmetrics.operators import monthly
 from plantmetrics.plans.context import Plant
 from plantmetrics.sources.warehouse import Warehouse, new_run_id
 
@@ -160,3 +161,15 @@ def purge_shifts(spark: SparkSession, root: str, shift_date: dt.date = dt.date(2
     L.refresh_facts(wh, L.staged_inputs(wh), codes, start, end, include_oee=False)
     rows = [(t, counts_before[t], df.count()) for t, df in after.items()]
     return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long")
+
+
+def refresh_after_purge(spark: SparkSession, root: str, shift_date: dt.date = dt.date(2026, 3, 15)) -> DataFrame:
+    """Publish the facts by month, purge the shifts of one date, then refresh: rows per fact and month and which were rewritten.
+
+    Neither step reads or writes the logs of other months.
+    """
+    wh = monthly.create(Warehouse.scratch(spark, "purged"))
+    codes = _load(spark, root, wh)
+    monthly.refresh_staged(wh, codes)
+    L.purge_shifts(wh, L.admitted_log(wh, "shift_log").where(F.col("shift_date") == F.lit(shift_date)).select("shift_log_id"))
+    return monthly.refresh_staged(wh, codes)

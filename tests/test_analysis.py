@@ -99,3 +99,17 @@ def test_restatement_by_a_late_quality_entry(spark):
     got = {r.month: r for r in A.restatement(first, final).collect()}
     assert (got[2].first_avg_oee, got[2].final_avg_oee, got[2].restatement) == (Decimal("0.2933"), Decimal("0.5547"), Decimal("0.2614"))
     assert (got[2].changed_rows, got[3].changed_rows, got[3].restatement) == (1, 0, 0)
+
+
+def test_stop_chains_at_the_edges_of_the_window(spark):
+    def stop(machine, reason, start, end):
+        noon = dt.datetime(2026, 2, 1, 12, tzinfo=dt.timezone.utc)
+        return machine, reason, noon + dt.timedelta(minutes=start), noon + dt.timedelta(minutes=end)
+
+    # On M1 one jam is followed at once and one after exactly two hours; on M2 the leak comes a minute too late.
+    stops = [stop("M1", "JAM", 0, 10), stop("M1", "LEAK", 10, 15), stop("M1", "LEAK", 20, 25), stop("M1", "JAM", 200, 230), stop("M1", "LEAK", 350, 360),
+             stop("M2", "JAM", 0, 10), stop("M2", "LEAK", 131, 140), stop("M3", "LEAK", 11, 12)]
+    frame = spark.createDataFrame(stops, "machine_code string, reason_code string, start_time timestamp, end_time timestamp")
+    got = {tuple(r)[:4]: tuple(map(float, tuple(r)[4:])) for r in A.stop_chains(frame, dt.timedelta(hours=2)).collect()}
+    assert got == {("JAM", "LEAK", 3, 2): (0.6667, 0.375, 1.7778), ("LEAK", "LEAK", 5, 1): (0.2, 0.375, 0.5333)}
+    assert A.stop_chains(frame.where("false"), dt.timedelta(hours=2)).isEmpty()

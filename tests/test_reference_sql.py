@@ -25,7 +25,7 @@ for module in (facts, reports, checks, loads, analysis):
 
 # Jobs that write a warehouse are slower; they run on the smallest sample only.
 WRITING = {"ingest_staging_logs", "seed_dimensions", "run_full_etl", "refresh_event_facts",
-           "purge_shifts"}
+           "purge_shifts", "refresh_after_purge"}
 
 
 def canon(v):
