@@ -3,6 +3,9 @@
 A log of any length puts at most one bitmap of 4 KB per block and task into a shuffle, and logs are
 written roughly in the order of their ids, so a task meets few blocks.  Comparing bitmaps tells which
 blocks hold a repeated or an unmatched id; only rows of those blocks need a look one by one.
+
+Where single ids must be looked up, words of 64 neighbouring ids are used instead, each with one bit per
+id in a long.  A table of words is small enough to broadcast for tens of millions of ids.
 """
 
 from __future__ import annotations
@@ -16,6 +19,23 @@ from plantmetrics.operators.keys import bounded_broadcasts
 from plantmetrics.session import ensure_checkpoint_dir
 
 BLOCK = "id_block"
+WORD = "id_word"
+# Words that may be broadcast: some 100 MB at most.
+WORD_LIMIT = 2_000_000
+
+
+def word_of(column: str) -> Column:
+    """Number of the word that an id lies in."""
+    return F.shiftright(column, 6).alias(WORD)
+
+
+def bit_of(column: str) -> Column:
+    """The bit of an id within its word."""
+    return F.expr(f"shiftleft(1L, cast({column} & 63 as int))")
+
+
+def has_bit(bits: Column, column: str) -> Column:
+    return bits.bitwiseAND(bit_of(column)) != 0
 
 
 def _ids_found(ids: Column) -> Column:

@@ -4,7 +4,7 @@ The four logs are read as one Structured Streaming query (a union of four
 file streams), so one writer sees every arrival in order.  Each micro-batch:
 
 1. lands its rows as received, copies included, under ``received/<log>``,
-   partitioned by batch and by a range of ``shift_log_id``;
+   one folder per batch, ordered by ``shift_log_id``;
 2. records the shifts it touched;
 3. recomputes the OEE, downtime and scrap rows of exactly those shifts from
    everything received so far and stores them as that batch's version;
@@ -20,8 +20,13 @@ different batches still count once.
 Every output of batch *k* is written to folders named by *k* and overwritten
 if the batch is replayed after a restart, and reads of earlier state only look
 at batches before *k*; with the query's checkpoint this makes each batch take
-effect exactly once.  Shift ids follow time, so a batch touches few ranges of
-them, and reads of received rows open only those ranges.
+effect exactly once.
+
+The number of files grows with the number of batches, not with the number of
+shifts.  Earlier rows of the touched shifts are found without moving the
+others: the touched ids are broadcast as one word of bits per 64 neighbouring
+ids, and as received rows are ordered by shift, pages of a file outside the touched
+span are skipped.
 """
 
 from __future__ import annotations
@@ -35,6 +40,7 @@ from pyspark.sql.types import StructType
 
 from plantmetrics.operators import facts
 from plantmetrics.operators import reports as R
+from plantmetrics.operators.id_blocks import WORD, WORD_LIMIT, bit_of, has_bit, word_of
 from plantmetrics.operators.keys import bounded_broadcast
 from plantmetrics.sources.schemas import SCHEMAS, STAGING_LOGS
 from plantmetrics.sources.tables import Staging
@@ -42,9 +48,24 @@ from plantmetrics.sources.tables import Staging
 FACT_NAMES = ("oee", "downtime", "scrap")
 
 
-def shift_range(size: int):
-    """Number of the range of ``size`` ids that a shift belongs to; -1 without an id."""
-    return F.coalesce(F.floor(F.col("shift_log_id") / size), F.lit(-1)).cast("long")
+@dataclass(frozen=True)
+class ShiftSet:
+    """A set of shift ids: their bits by word of 64 neighbouring ids, and the smallest and largest id."""
+
+    words: DataFrame
+    low: int | None
+    high: int | None
+
+    @classmethod
+    def of(cls, ids: DataFrame) -> ShiftSet:
+        words = ids.groupBy(word_of("shift_log_id")).agg(F.bit_or(bit_of("shift_log_id")).alias("_bits"))
+        return cls(bounded_broadcast(words, WORD_LIMIT), *ids.agg(F.min("shift_log_id"), F.max("shift_log_id")).first())
+
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose ``shift_log_id`` is in the set."""
+        span = rows.where(F.col("shift_log_id").between(F.lit(self.low), F.lit(self.high)))
+        found = span.withColumn(WORD, word_of("shift_log_id")).join(self.words, WORD)
+        return found.where(has_bit(F.col("_bits"), "shift_log_id")).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -53,7 +74,6 @@ class StreamStore:
 
     spark: SparkSession
     root: str
-    range_size: int = 1_000
 
     def received(self, table: str) -> str:
         return f"{self.root}/received/{table}"
@@ -84,7 +104,7 @@ class StreamStore:
 
     def received_rows(self, table: str, before: int | None = None) -> DataFrame:
         """Rows of ``table`` as received (copies included), optionally only of batches ``< before``."""
-        schema = StructType([*SCHEMAS[table].fields]).add("batch_id", "long").add("shift_range", "long")
+        schema = StructType([*SCHEMAS[table].fields]).add("batch_id", "long")
         df = self._read(self.received(table), schema)
         if df is None:
             df = self.spark.createDataFrame([], schema)
@@ -97,8 +117,11 @@ class StreamStore:
         return Staging(*(self.received_rows(t, before).select(*SCHEMAS[t].fieldNames())
                          for t in STAGING_LOGS))
 
-    def current(self, name: str, before: int | None = None) -> DataFrame | None:
-        """Current rows of a maintained fact: per shift, the version of its last touching batch."""
+    def current(self, name: str, before: int | None = None, among: ShiftSet | None = None) -> DataFrame | None:
+        """Current rows of a maintained fact: per shift, the version of its last touching batch.
+
+        ``among`` limits them to some shifts.
+        """
         touched = self._read(self.touched)
         rows = self._read(self.version(name))
         if touched is None or rows is None:
@@ -106,6 +129,8 @@ class StreamStore:
         if before is not None:
             touched = touched.where(F.col("batch_id") < before)
             rows = rows.where(F.col("batch_id") < before)
+        if among is not None:
+            touched, rows = among.rows_of(touched), among.rows_of(rows)
         latest = touched.groupBy("shift_log_id").agg(F.max("batch_id").alias("batch_id"))
         return rows.join(latest, ["shift_log_id", "batch_id"], "left_semi")
 
@@ -166,22 +191,19 @@ class FactMaintainer:
         store = self.store
         for table in STAGING_LOGS:
             rows = batch.where(F.col("table_name") == table).select(*SCHEMAS[table].fieldNames())
-            (rows.withColumn("shift_range", shift_range(store.range_size))
-             .write.mode("overwrite").partitionBy("shift_range")
+            (rows.sortWithinPartitions("shift_log_id").write.mode("overwrite")
              .parquet(f"{store.received(table)}/batch_id={batch_id}"))
         touched = batch.select("shift_log_id").where(F.col("shift_log_id").isNotNull()).distinct()
-        (touched.withColumn("shift_range", shift_range(store.range_size))
-         .write.mode("overwrite").parquet(f"{store.touched}/batch_id={batch_id}"))
+        touched.write.mode("overwrite").parquet(f"{store.touched}/batch_id={batch_id}")
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         spark = store.spark
-        touched = bounded_broadcast(spark.read.parquet(f"{store.touched}/batch_id={batch_id}"))
-        keys = ["shift_range", "shift_log_id"]
+        touched = ShiftSet.of(spark.read.parquet(f"{store.touched}/batch_id={batch_id}"))
 
         def of_touched(table: str) -> DataFrame:
             rows = store.received_rows(table).where(F.col("batch_id") <= batch_id)
-            return rows.join(touched, keys, "left_semi").select(*SCHEMAS[table].fieldNames())
+            return touched.rows_of(rows).select(*SCHEMAS[table].fieldNames())
 
         data = facts.prepare(Staging(*(of_touched(t) for t in STAGING_LOGS)))
         built = {
@@ -189,14 +211,10 @@ class FactMaintainer:
             "downtime": facts.downtime_fact(data, self.codes, keep_ids=True),
             "scrap": facts.scrap_fact(data, self.codes, keep_ids=True),
         }
-        previous_down = store.current("downtime", before=batch_id)
-        if previous_down is not None:
-            previous_down = previous_down.join(touched.select("shift_log_id"), "shift_log_id",
-                                               "left_semi")
+        previous_down = store.current("downtime", before=batch_id, among=touched)
         for name, df in built.items():
-            (df.withColumn("shift_range", shift_range(store.range_size))
-             # Not partitioned, so that a version without rows still has a file with the columns.
-             .write.mode("overwrite").parquet(f"{store.version(name)}/batch_id={batch_id}"))
+            # Not partitioned, so that a version without rows still has a file with the columns.
+            df.write.mode("overwrite").parquet(f"{store.version(name)}/batch_id={batch_id}")
         fresh = spark.read.parquet(f"{store.version('downtime')}/batch_id={batch_id}")
         self._update_totals(batch_id, _unplanned_totals(fresh),
                             _unplanned_totals(previous_down))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import golden
 import pytest
 from plantmetrics.operators import facts
@@ -51,3 +53,10 @@ def test_batch_without_stops_then_restart(spark, plant):
     assert S.current_downtime(store).isEmpty() and not S.current_oee(store).isEmpty()
     arrive(stops=golden.stop_rows())
     assert current(store) == expected(spark)
+
+
+def test_files_of_a_batch_dont_grow_with_the_span_of_its_shifts(spark, plant):
+    store, arrive = plant
+    arrive(shifts=[(row[0] * 5_000, *row[1:]) for row in golden.shift_rows()])
+    received = Path(store.received("shift_log").removeprefix("file:"))
+    assert len(list(received.rglob("*.parquet"))) == 1 and store.received_rows("shift_log").count() == 10
