@@ -60,3 +60,11 @@ def test_files_of_a_batch_dont_grow_with_the_span_of_its_shifts(spark, plant):
     arrive(shifts=[(row[0] * 5_000, *row[1:]) for row in golden.shift_rows()])
     received = Path(store.received("shift_log").removeprefix("file:"))
     assert len(list(received.rglob("*.parquet"))) == 1 and store.received_rows("shift_log").count() == 10
+
+
+def test_scrap_before_its_shift(spark, plant):
+    store, arrive = plant
+    arrive(counts=golden.count_rows())
+    arrive(shifts=golden.shift_rows())
+    scrap = facts.scrap_fact(facts.prepare(golden.staging(spark)), facts.code_sets(golden.masters(spark)))
+    assert sorted(map(str, S.current_scrap(store).collect())) == sorted(map(str, scrap.collect()))
