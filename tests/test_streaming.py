@@ -68,3 +68,11 @@ def test_scrap_before_its_shift(spark, plant):
     arrive(shifts=golden.shift_rows())
     scrap = facts.scrap_fact(facts.prepare(golden.staging(spark)), facts.code_sets(golden.masters(spark)))
     assert sorted(map(str, S.current_scrap(store).collect())) == sorted(map(str, scrap.collect()))
+
+
+def test_pareto_counts_a_stop_once_when_its_shift_is_touched_again(spark, plant):
+    store, arrive = plant
+    arrive(shifts=golden.shift_rows(), stops=golden.stop_rows())
+    once = sorted(map(str, S.current_downtime_pareto(store).collect()))
+    arrive(stops=golden.stop_rows()[:4])
+    assert once and sorted(map(str, S.current_downtime_pareto(store).collect())) == once
