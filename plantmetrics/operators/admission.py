@@ -15,9 +15,13 @@ filters before it de-duplicates and the filter reaches the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantmetrics.operators.id_blocks import WORD, WORD_LIMIT, bit_of, word_of
+from plantmetrics.session import ensure_checkpoint_dir
 from plantmetrics.sources.schemas import LOG_IDS, REQUIRED, SHIFT_TYPES
 from plantmetrics.sources.tables import Staging
 
@@ -111,9 +115,28 @@ def collapse_copies(df: DataFrame, table: str, columns: list[str] | None = None)
     return kept.groupBy(key).agg(*rest).select(*kept.columns)
 
 
-def rule_admitted(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+def collapse_few_copies(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+    """The rows of :func:`collapse_copies`, for loads of large logs in which few rows are copies.
+
+    A first job finds the words of 64 neighbouring ids that hold more rows than
+    ids.  Only rows of these words, and rows without an id, are shuffled to
+    collapse them; all others stay where they are.  The log is read three times.
+    """
+    kept = df.select(*columns) if columns else df
+    key = LOG_IDS[table]
+    ensure_checkpoint_dir(df.sparkSession)
+    words = kept.groupBy(word_of(key)).agg(F.count(F.lit(1)).alias("n"), F.bit_count(F.bit_or(bit_of(key))).alias("ids"))
+    repeated = words.where("n > ids").select(WORD, F.lit(True).alias("_again")).checkpoint()
+    if not repeated.limit(WORD_LIMIT + 1).count() <= WORD_LIMIT:
+        return collapse_copies(kept, table)
+    marked = kept.withColumn(WORD, word_of(key)).join(F.broadcast(repeated), WORD, "left")
+    again = F.col("_again").isNotNull() | F.col(key).isNull()
+    return marked.where(~again).select(*kept.columns).union(collapse_copies(marked.where(again).select(*kept.columns), table))
+
+
+def rule_admitted(df: DataFrame, table: str, columns: list[str] | None = None, collapse: Callable[..., DataFrame] = collapse_copies) -> DataFrame:
     """Rows passing their log's row rules, one per id (the shift reference is checked separately)."""
-    return collapse_copies(df.filter(passes_rules(table)), table, columns)
+    return collapse(df.filter(passes_rules(table)), table, columns)
 
 
 def admitted_shifts(shift_log: DataFrame, columns: list[str] | None = None) -> DataFrame:

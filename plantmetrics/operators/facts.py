@@ -35,9 +35,10 @@ from plantmetrics.functions.exact import (
     round_seconds2,
     wide,
 )
-from plantmetrics.operators.admission import admitted_shifts, passes_rules, rule_admitted
+from plantmetrics.operators.admission import admitted_shifts, collapse_copies, collapse_few_copies, passes_rules, rule_admitted
 from plantmetrics.operators.keys import bounded_broadcasts
 from plantmetrics.operators.summaries import downtime_micros, production_summary, quality_summary
+from plantmetrics.sources.schemas import STAGING_LOGS
 from plantmetrics.sources.tables import Masters, Staging
 
 
@@ -71,6 +72,12 @@ FACT_INPUTS = {
 }
 
 
+def prepare_large(staging: Staging, large: tuple[str, ...] = STAGING_LOGS) -> Admitted:
+    """:func:`prepare` for jobs over whole logs: in the ``large`` ones, only rows near a copy are moved to collapse copies."""
+    logs = {t: rule_admitted(df, t, FACT_INPUTS[t], collapse_few_copies if t in large else collapse_copies) for t, df in staging.items()}
+    return Admitted(shifts=logs["shift_log"], stops=logs["downtime_events"], runs=logs["production_log"], counts=logs["quality_log"])
+
+
 def prepare(staging: Staging, columns: dict[str, list[str]] | None = None) -> Admitted:
     """Apply copy collapsing and row rules to each log of ``staging``, keeping ``columns``."""
     cols = FACT_INPUTS if columns is None else columns

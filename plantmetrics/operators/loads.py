@@ -20,8 +20,9 @@ from plantmetrics.operators.admission import (
     MISSING_SHIFT,
     REQUIRED,
     broken_rule_names,
-    collapse_copies,
+    collapse_few_copies,
 )
+from plantmetrics.operators.id_blocks import WORD, WORD_LIMIT, bit_of, has_bit, word_of
 from plantmetrics.operators.keys import bounded_broadcast
 from plantmetrics.sources.schemas import SCHEMAS, STAGING_LOGS
 from plantmetrics.sources.tables import Masters, Staging
@@ -100,13 +101,29 @@ def shift_month() -> Column:
     return F.year("shift_date") * 100 + F.month("shift_date")
 
 
+def months_by_word(shifts: DataFrame) -> DataFrame:
+    """The ``month`` of each shift id, for :func:`with_month`: per word of 64 neighbouring ids, the months and the ids in each.
+
+    Shift ids follow time, so most words lie in one month, and the table is small enough to broadcast.
+    """
+    words = shifts.groupBy(word_of("shift_log_id"), MONTH).agg(F.bit_or(bit_of("shift_log_id")).alias("bits"))
+    return bounded_broadcast(words.groupBy(WORD).agg(F.collect_list(F.struct(MONTH, "bits")).alias("_months")), WORD_LIMIT)
+
+
+def with_month(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """``rows`` with the ``month`` of their shift, or null if it has none, without moving them."""
+    mine = F.filter("_months", lambda m: has_bit(m["bits"], "shift_log_id"))
+    found = rows.withColumn(WORD, word_of("shift_log_id")).join(months, WORD, "left")
+    return found.select(*rows.columns, F.get(mine, 0)[MONTH].alias(MONTH))
+
+
 def _tag(rows: DataFrame, table: str, shifts: DataFrame | None) -> DataFrame:
-    """Rows with the rules they break and their month; ``shifts`` gives the months of admitted shifts."""
+    """Rows with the rules they break and their month; ``shifts`` gives the months of admitted shifts by word."""
     tagged = rows.withColumn("broken_rules", broken_rule_names(table))
     if shifts is None:
         tagged = tagged.withColumn(MONTH, shift_month())
     else:
-        tagged = tagged.join(shifts, "shift_log_id", "left").withColumn(
+        tagged = with_month(tagged, shifts).withColumn(
             "broken_rules",
             F.when(F.col(MONTH).isNull(), F.array_append("broken_rules", F.lit(MISSING_SHIFT)))
             .otherwise(F.col("broken_rules")))
@@ -127,10 +144,10 @@ def ingest_staging(warehouse: Warehouse, raw: Staging) -> IngestResult:
     shifts = None
     for table in STAGING_LOGS:
         df = raw.get(table)
-        parts = warehouse.write_by(STAGING, rid, table, _tag(collapse_copies(df, table), table, shifts), MONTH)
+        parts = warehouse.write_by(STAGING, rid, table, _tag(collapse_few_copies(df, table), table, shifts), MONTH)
         written |= parts
         if table == "shift_log":
-            shifts = warehouse.written(STAGING, rid, table).where(F.col(MONTH) != REFUSED).select("shift_log_id", MONTH)
+            shifts = months_by_word(warehouse.written(STAGING, rid, table).where(F.col(MONTH) != REFUSED).select("shift_log_id", MONTH))
         kept, refused = sum(parts.values()), parts.get(warehouse.part(table, MONTH, REFUSED), 0)
         # Copies dropped = rows sent minus rows kept (one per id); Parquet footers hold the rows sent.
         stats.append((table, kept - refused, refused, df.count() - kept))
@@ -187,7 +204,7 @@ def load_batches(warehouse: Warehouse, raw: Staging) -> DataFrame:
     are not stored.  Returns one row per batch: ids per log, ``broken_rows``, the ``broken_rules`` and ``stored``.
     """
     rid = new_run_id()
-    tagged = {t: collapse_copies(raw.get(t), t).withColumn("broken_rules", broken_rule_names(t)) for t in STAGING_LOGS}
+    tagged = {t: collapse_few_copies(raw.get(t), t).withColumn("broken_rules", broken_rule_names(t)) for t in STAGING_LOGS}
     batch = ["machine_code", "shift_date"]
     shifts = tagged["shift_log"].select("shift_log_id", *batch)
     # Each log is reduced to one row per shift before it meets the shifts.

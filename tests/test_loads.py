@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import golden
 from conftest import sample_dir
 from plantmetrics.operators import facts
+from plantmetrics.operators.admission import collapse_few_copies
 from plantmetrics.operators import loads as L
 from plantmetrics.plans import facts as fact_jobs
 from plantmetrics.plans import loads as load_jobs
@@ -221,3 +222,25 @@ def test_codes_that_left_the_feeds_keep_their_rows(spark):
     assert len(oee_rows(wh)) == len(golden.EXPECTED_OEE)
     keys = {r.machine_code: r.machine_key for r in wh.read(L.DIMENSIONS, "machine").collect()}
     assert all(r.machine_key == keys[r.machine_code] for r in oee_rows(wh).values())
+
+
+def test_few_copies_collapse_and_rows_without_id_too(spark):
+    extra = [(1_000, 1, "PA", "18.00", 1, 5)] * 3 + [(None, 2, "PB", "12.00", 2, 7)] * 2
+    runs = golden.staging(spark, runs=golden.run_rows(extra=extra)).production_log
+    found = collapse_few_copies(runs, "production_log")
+    assert sorted(map(str, found.collect())) == sorted(map(str, runs.distinct().collect()))
+
+
+def test_months_of_shifts_reach_their_rows_without_moving_them(spark):
+    staging = golden.staging(spark)
+    known = staging.shift_log.where("shift_log_id <> 5").select("shift_log_id", L.shift_month().alias(L.MONTH))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        stops = L.with_month(staging.downtime_events, L.months_by_word(known))
+        plan = stops._jdf.queryExecution().executedPlan().toString()
+        months = {(r["shift_log_id"], r[L.MONTH]) for r in stops.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan and stops.count() == len(golden.STOPS)
+    assert months == {(1, 202602), (2, 202602), (4, 202603), (5, None), (6, 202603), (7, 202603), (8, 202603), (10, 202603)}
