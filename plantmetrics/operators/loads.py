@@ -219,8 +219,9 @@ def load_batches(warehouse: Warehouse, raw: Staging) -> DataFrame:
     batches = warehouse.written(STAGING, rid, "batches")
     # Rows of a stored batch break no rule, so its machine and date are never null.
     sound = shifts.join(batches.where("stored"), batch, "left_semi").select("shift_log_id", shift_month().alias(MONTH))
+    months = months_by_word(sound)
     for table, rows in tagged.items():
-        written |= warehouse.write_by(STAGING, rid, table, rows.join(sound, "shift_log_id"), MONTH)
+        written |= warehouse.write_by(STAGING, rid, table, with_month(rows, months).where(F.col(MONTH).isNotNull()), MONTH)
     warehouse.commit(STAGING, rid, written)
     return batches
 
