@@ -7,6 +7,8 @@ keyword arguments with the plant's usual values as defaults.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -246,15 +248,21 @@ def approx_oee_quantiles_by_machine(spark: SparkSession, root: str,
 
 
 def approx_distinct_operators(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct operators per machine and month (HyperLogLog++)."""
-    from plantmetrics.operators.facts import shift_base_micros
+    """Approximate distinct operators per machine and month (HyperLogLog).
+
+    A sketch grows with the operators it has seen, so many machines with few operators each need little memory.
+    """
+    from plantmetrics.operators.facts import prepare_large, shift_base_micros
 
     p = Plant(spark, root)
-    base = shift_base_micros(p.admitted.shifts, p.codes.machines)
+    base = shift_base_micros(prepare_large(p.staging, ("shift_log",)).shifts, p.codes.machines)
+    # Hashed first, as a sketch passes over empty text; a null stays one and isn't counted.
+    operator = F.when(F.col("operator_id").isNotNull(), F.xxhash64("operator_id"))
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     return base.groupBy(
         "machine_code", F.year("shift_date").alias("year"), F.month("shift_date").alias("month"),
     ).agg(F.count(F.lit(1)).alias("shift_count"),
-          F.approx_count_distinct("operator_id", rsd).alias("operators"))
+          F.hll_sketch_estimate(F.hll_sketch_agg(operator, F.lit(registers))).alias("operators"))
 
 
 def oee_loss_breakdown(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import golden
 from conftest import duck, sample_dir
 from plantmetrics.plans import reports
 from plantmetrics.plans.reference_sql import reference_sql
@@ -67,3 +68,12 @@ def test_distinct_operators(spark):
         exact_n = len(ops.get(key, ()))
         assert r.shift_count == shifts[key]
         assert abs(r.operators - exact_n) <= (1 if exact_n < 20 else 0.05 * exact_n)
+
+
+def test_operators_with_empty_and_missing_ids(spark, tmp_path):
+    shifts = [(*row[:6], operator, row[7]) for row, operator in zip(golden.shift_rows()[:3], ("", "OP1", None))]
+    for table, df in (*golden.staging(spark, shifts=shifts).items(), *vars(golden.masters(spark)).items()):
+        df.write.parquet(f"{tmp_path}/{table}.parquet")
+    found = reports.approx_distinct_operators(spark, str(tmp_path))
+    assert "hll_sketch_agg" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("M1", 2026, 2, 3, 2)]
