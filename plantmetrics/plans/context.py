@@ -46,7 +46,8 @@ class Plant:
 
     @cached_property
     def downtime(self) -> DataFrame:
-        return facts.downtime_fact(self.admitted, self.codes)
+        stops = facts.prepare_large(self.staging, ("shift_log", "downtime_events"))
+        return facts.downtime_fact(stops, self.codes)
 
     @cached_property
     def scrap(self) -> DataFrame:
