@@ -20,7 +20,7 @@ SHINGLE_WORDS, PERCENT = 5, 80
 # Shingles are ranked by how often their hash bucket occurs in the corpus, rare ones first.  The ranking
 # decides how many candidates there are, never which links are found.
 RANK_BUCKETS = 1 << 23
-# Buckets that tell which prefix shingles may occur in two documents.
+# Buckets that tell which shingles may occur in two documents.
 REPEAT_BUCKETS = 1 << 28
 SIGNATURE_BITS = 1024
 
@@ -30,15 +30,20 @@ def prefix_size(n: int, percent: int) -> int:
     return n - (percent * n + 99) // 100 + 1
 
 
-def shingle_ranks(docs: DataFrame) -> np.ndarray:
-    """For each hash bucket, how often the shingle sets of all documents reach it.
+def _all_shingles(frame: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([shingle_hashes(text) for text in frame["text"]])
+
+
+def shingle_ranks(docs: DataFrame, repeats: Broadcast) -> np.ndarray:
+    """For each hash bucket, how often the shingle sets of all documents reach it with shingles that repeat.
 
     Every document counts its whole set.  If a passage were counted in part, the rest of it would
     look rare, and all documents that share it would meet there.
     """
 
     def hashes(frame: pd.DataFrame) -> np.ndarray:
-        return np.concatenate([shingle_hashes(text) for text in frame["text"]])
+        found = _all_shingles(frame)
+        return found[is_repeated(repeats.value, found)]
 
     return bucket_counts(docs.select("text"), RANK_BUCKETS, hashes)
 
@@ -47,50 +52,40 @@ def _hash(values: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def prefixes(docs: DataFrame, ranks: Broadcast, percent: int) -> DataFrame:
-    """Per document: size and id of its shingle set, its prefix, and the id of the group that shares both."""
+def prefixes(docs: DataFrame, ranks: Broadcast, repeats: Broadcast, percent: int) -> DataFrame:
+    """Per document: size and id of its shingle set, its prefix, and the id of the group that shares both.
+
+    Shingles that no other document has are ranked first.  They can't be shared, so ``prefix`` leaves
+    them out and ``skipped`` counts them.  A document with enough of them to fill its prefix links with nothing.
+    """
 
-    @F.pandas_udf("n long, set_id long, group_id long, prefix array<long>")
+    @F.pandas_udf("n long, set_id long, group_id long, skipped int, prefix array<long>")
     def ranked(texts: pd.Series) -> pd.DataFrame:
         out, often = [], ranks.value
         for s in map(shingle_hashes, texts):
             if not len(s):
-                out.append((0, None, None, None))
+                out.append((0, None, None, 0, None))
                 continue
-            order = np.argsort(often[(s % np.uint64(len(often))).astype(np.int64)], kind="stable")
-            prefix = s[order[:prefix_size(len(s), percent)]]
-            out.append((len(s), _hash(s), _hash(np.append(prefix, np.uint64(len(s)))), prefix.view(np.int64)))
-        frame = pd.DataFrame(out, columns=["n", "set_id", "group_id", "prefix"], dtype=object)
-        return frame.astype({"n": "int64", "set_id": "Int64", "group_id": "Int64"})
+            again = is_repeated(repeats.value, s)
+            rank = np.where(again, often[(s % np.uint64(len(often))).astype(np.int64)] + np.int64(1), 0)
+            prefix = s[np.argsort(rank, kind="stable")[:prefix_size(len(s), percent)]]
+            skipped = min(len(s) - int(again.sum()), len(prefix))
+            out.append((len(s), _hash(s), _hash(np.append(prefix, np.uint64(len(s)))), skipped, prefix[skipped:].view(np.int64)))
+        frame = pd.DataFrame(out, columns=["n", "set_id", "group_id", "skipped", "prefix"], dtype=object)
+        return frame.astype({"n": "int64", "set_id": "Int64", "group_id": "Int64", "skipped": "int32"})
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), ranked("text").alias("set"))
     return rows.select("doc_id", "text_hash", "set.*")
 
 
 def postings_of(rows: DataFrame) -> DataFrame:
-    """(group_id, place, shingle) of the prefix shingles that two groups share, each once.
-
-    A table of buckets leaves out most shingles of one document alone before any row travels.
-    """
-    prefixed = rows.where("n > 0").select("group_id", "prefix")
-
-    def hashes(frame: pd.DataFrame) -> np.ndarray:
-        return np.concatenate(frame.drop_duplicates("group_id")["prefix"].to_list()).view(np.uint64)
-
-    repeats = rows.sparkSession.sparkContext.broadcast(bucket_repeats(prefixed, REPEAT_BUCKETS, hashes))
-
-    def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame = frame.drop_duplicates("group_id")
-            sizes = frame["prefix"].map(len).to_numpy()
-            shingles = np.concatenate(frame["prefix"].to_list())
-            place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            kept = is_repeated(repeats.value, shingles.view(np.uint64))
-            yield pd.DataFrame({"group_id": np.repeat(frame["group_id"].to_numpy(), sizes)[kept], "place": place[kept], "shingle": shingles[kept]})
-
-    found = stored(prefixed.mapInPandas(listed, "group_id long, place int, shingle long"), "prefix-shingles")
+    """(group_id, place, shingle) of the prefix shingles that two groups share, each once."""
+    groups = rows.where((F.col("n") > 0) & (F.size("prefix") > 0)).groupBy("group_id").agg(
+        F.any_value("skipped").alias("skipped"), F.any_value("prefix").alias("prefix"))
+    listed = groups.select("group_id", "skipped", F.posexplode("prefix").alias("at", "shingle"))
+    found = stored(listed.select("group_id", (F.col("skipped") + F.col("at")).alias("place"), "shingle"), "prefix-shingles")
     shared = found.groupBy("shingle").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low <> high").select("shingle")
-    return stored(found.join(shared, "shingle").distinct(), "postings")
+    return stored(found.join(shared, "shingle"), "postings")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -227,8 +222,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     between components is lost.
     """
     spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(shingle_ranks(docs))
-    rows = stored(prefixes(docs, ranks, percent), "prefixes")
+    repeats = spark.sparkContext.broadcast(bucket_repeats(docs.select("text"), REPEAT_BUCKETS, _all_shingles))
+    ranks = spark.sparkContext.broadcast(shingle_ranks(docs, repeats))
+    rows = stored(prefixes(docs, ranks, repeats, percent), "prefixes")
     postings = postings_of(rows)
     members = stored(rows.where(F.col("n") > 0).groupBy("group_id", "set_id", "n").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("doc")), "members")

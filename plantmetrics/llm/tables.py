@@ -68,27 +68,47 @@ def bucket_counts(hashes: DataFrame, size: int, of: Callable[[pd.DataFrame], np.
     return out
 
 
-def bucket_repeats(hashes: DataFrame, size: int, of: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
-    """One bit for each of ``size`` buckets, set where two or more of the hashes fall into it."""
+def _packed(places: np.ndarray) -> bytes:
+    """Ascending numbers as gaps, all low bytes first, which compresses to little more than a byte each."""
+    return np.diff(places, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(entries: bytes) -> np.ndarray:
+    gaps = np.frombuffer(entries, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    return np.cumsum(gaps, dtype=np.int64)
+
+
+def bucket_repeats(hashes: DataFrame, size: int, of: Callable[[pd.DataFrame], np.ndarray], at_once: int = 1 << 22) -> np.ndarray:
+    """One bit for each of ``size`` buckets, set where two or more of the hashes fall into it.
+
+    A task passes its hashes on whenever it holds ``at_once`` of them, so its memory doesn't grow with its rows.
+    """
     width = 8 * PIECE
 
-    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buckets = [(of(frame) % np.uint64(size)).astype(np.uint32) for frame in frames]
-        if not buckets:
-            return
-        buckets = np.sort(np.concatenate(buckets))
+    def pieces(held: list[np.ndarray]) -> pd.DataFrame:
+        buckets = np.sort(np.concatenate(held))
         # Two of a kind say as much as more of them.
         keep = np.ones(len(buckets), bool)
         keep[2:] = buckets[2:] != buckets[:-2]
         buckets = buckets[keep]
         ends = np.searchsorted(buckets, np.arange(0, size + 1, width, dtype=np.int64))
         places = buckets % np.uint32(width)
-        for piece, (a, b) in enumerate(zip(ends, ends[1:])):
-            if b > a:
-                yield pd.DataFrame({"piece": [piece], "entries": [places[a:b].tobytes()]})
+        found = [(piece, _packed(places[a:b])) for piece, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+        return pd.DataFrame(found, columns=["piece", "entries"])
+
+    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, n = [], 0
+        for frame in in_slices(frames):
+            held.append((of(frame) % np.uint64(size)).astype(np.uint32))
+            n += len(held[-1])
+            if n >= at_once:
+                yield pieces(held)
+                held, n = [], 0
+        if n:
+            yield pieces(held)
 
     def add(table: np.ndarray, entries: bytes) -> None:
-        places = np.frombuffer(entries, np.uint32)
+        places = _unpacked(entries)
         once, twice = table
         twice[places[once[places]]] = True
         twice[places[1:][places[1:] == places[:-1]]] = True

@@ -10,10 +10,12 @@ import re
 import zlib
 from itertools import combinations
 
+import numpy as np
 import pytest
 from conftest import sample_dir
 from plantmetrics.llm import chat, decontaminate, exact_dedup, language, licenses, mixing, near_duplicates, secrets, tokens, warc
 from plantmetrics.llm.shingles import shingle_hashes
+from plantmetrics.llm.tables import bucket_repeats
 from pyspark.sql import functions as F
 
 WORDS = [f"w{i}" for i in range(200)]
@@ -129,6 +131,16 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).isEmpty()
 
 
+def test_shared_passages_alone_list_no_shingles(spark):
+    texts = [" ".join([*(f"w{i}-{k}" for k in range(40)), *(f"common{k}" for k in range(15))]) for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    share = spark.sparkContext.broadcast
+    repeats = share(bucket_repeats(docs.select("text"), 1 << 22, lambda frame: np.concatenate([*map(shingle_hashes, frame["text"])]), at_once=60))
+    # All shingles rank alike, as they do where very many fall into each bucket.
+    rows = near_duplicates.prefixes(docs, share(np.zeros(1, np.uint16)), repeats, 80)
+    assert near_duplicates.postings_of(rows).isEmpty()
+
+
 def test_near_duplicates_in_a_group_of_edited_copies(spark):
     """Copies of one text with more and more words replaced: many share most shingles, but not all pairs link."""
     rng = random.Random(5)
