@@ -75,7 +75,7 @@ def _of_months(data: facts.Admitted, months: list[int]) -> facts.Admitted:
 
 def refresh_months(warehouse: Warehouse, data: facts.Admitted, codes: facts.CodeSets, months: list[int] | None = None,
                    sources: dict[str, str] | None = None) -> DataFrame:
-    """Bring the three facts up to date and publish them together; only changed months are written.
+    """Bring the three facts up to date and publish them together; only changed months are published anew.
 
     Returns one row per fact and month that has rows: ``fact_name``, ``month`` (yyyyMM), ``row_count``
     and whether it was ``rewritten``.  A run that finds no change publishes nothing.  OEE rows keep
@@ -86,7 +86,12 @@ def refresh_months(warehouse: Warehouse, data: facts.Admitted, codes: facts.Code
     """
     rid = new_run_id()
     scope = data if months is None else _of_months(data, months)
-    prints = reduce(DataFrame.unionByName, [fingerprints(df).withColumn("fact_name", F.lit(name)) for name, df in build(scope, codes).items()])
+    built = {}
+    # Built once: fingerprints and changed months are both read from these rows, which are never published themselves.
+    for name, df in build(scope, codes).items():
+        warehouse.write(MONTHLY, rid, f"_{name}", df)
+        built[name] = warehouse.written(MONTHLY, rid, f"_{name}")
+    prints = reduce(DataFrame.unionByName, [fingerprints(df).withColumn("fact_name", F.lit(name)) for name, df in built.items()])
     earlier = {r["table_name"]: r for r in warehouse.records(MONTHLY)}
     known = {} if PRINTS not in earlier else {(r["fact_name"], r[MONTH]): r for r in warehouse.read_records(MONTHLY, [earlier[PRINTS]]).collect()}
     # One row per fact and month, however many rows the facts have.
@@ -106,7 +111,7 @@ def refresh_months(warehouse: Warehouse, data: facts.Admitted, codes: facts.Code
         due = sorted(month for fact, month in changed if fact == name)
         if not due:
             continue
-        fact = build(_of_months(data, due), codes)[name]
+        fact = built[name].where(_month().isin(due))
         if name == "oee":
             stored = [earlier[p] for m in due if (p := warehouse.part(name, MONTH, m)) in earlier]
             fact = _with_ids(fact, warehouse.read_records(MONTHLY, stored), top)

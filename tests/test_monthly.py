@@ -131,3 +131,12 @@ def test_delivery_is_checked_and_counts_once(spark, tmp_path):
     assert again.agg(F.sum("appended_ids")).first()[0] == 0
     empty = append_delivery(spark, root, Staging(*(whole.get(t).where("false") for t in STAGING_LOGS)))
     assert empty.agg(F.sum("delivered_ids")).first()[0] == 0
+
+
+def test_a_refresh_builds_each_fact_once(spark, monkeypatch):
+    built = []
+    build = facts.downtime_fact
+    monkeypatch.setattr(facts, "downtime_fact", lambda *args, **options: built.append(args) or build(*args, **options))
+    wh = monthly.create(Warehouse.scratch(spark, "once"))
+    monthly.refresh_months(wh, facts.prepare(golden.staging(spark)), facts.code_sets(golden.masters(spark)))
+    assert len(built) == 1 and not monthly.read_fact(wh, "downtime").isEmpty()
