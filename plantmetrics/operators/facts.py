@@ -38,7 +38,7 @@ from plantmetrics.functions.exact import (
 from plantmetrics.operators.admission import admitted_shifts, collapse_copies, collapse_few_copies, passes_rules, rule_admitted
 from plantmetrics.operators.keys import bounded_broadcasts
 from plantmetrics.operators.summaries import downtime_micros, production_summary, quality_summary
-from plantmetrics.sources.schemas import STAGING_LOGS
+from plantmetrics.sources.schemas import LOG_IDS, STAGING_LOGS
 from plantmetrics.sources.tables import Masters, Staging
 
 
@@ -91,6 +91,21 @@ def prepare(staging: Staging, columns: dict[str, list[str]] | None = None) -> Ad
     )
 
 
+def prepare_by_shift(staging: Staging, tasks: int) -> Admitted:
+    """:func:`prepare` for facts that are built one after another from the rows of some shifts: each log is dealt out by shift.
+
+    Copies of a row name the same shift, so they are collapsed where their shift is, and the roll-ups
+    and joins by shift that follow move no row again.
+    """
+
+    def placed(table: str) -> DataFrame:
+        rows = staging.get(table).where(passes_rules(table)).select(*FACT_INPUTS[table]).repartition(tasks, "shift_log_id")
+        keys = list(dict.fromkeys(["shift_log_id", LOG_IDS[table]]))
+        return rows.groupBy(*keys).agg(*(F.any_value(c).alias(c) for c in rows.columns if c not in keys))
+
+    return Admitted(*(placed(t) for t in STAGING_LOGS))
+
+
 @dataclass(frozen=True)
 class CodeSets:
     """Codes known to the warehouse, one row per code, size-checked for broadcast."""

@@ -3,11 +3,12 @@
 The four logs are read as one Structured Streaming query (a union of four
 file streams), so one writer sees every arrival in order.  Each micro-batch:
 
-1. lands its rows as received, copies included, under ``received/<log>``,
-   one folder per batch, ordered by ``shift_log_id``;
+1. lands its rows as received, copies included, in one write: a folder per log
+   and batch under ``received``, ordered by ``shift_log_id``;
 2. records the shifts it touched;
-3. recomputes the OEE, downtime and scrap rows of exactly those shifts from
-   everything received so far and stores them as that batch's version;
+3. gathers everything received so far for exactly those shifts, once, by
+   shift, recomputes their OEE, downtime and scrap rows from it and stores them
+   as that batch's version;
 4. updates the per-reason unplanned downtime totals by the difference
    between the new and the previous versions of those shifts.
 
@@ -46,20 +47,23 @@ from plantmetrics.sources.schemas import SCHEMAS, STAGING_LOGS
 from plantmetrics.sources.tables import Staging
 
 FACT_NAMES = ("oee", "downtime", "scrap")
+# Shifts of a batch whose rows one task gathers and turns into facts.
+SHIFTS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
 class ShiftSet:
-    """A set of shift ids: their bits by word of 64 neighbouring ids, and the smallest and largest id."""
+    """A set of shift ids: their bits by word of 64 neighbouring ids, the smallest and largest id, and how many there are."""
 
     words: DataFrame
     low: int | None
     high: int | None
+    size: int
 
     @classmethod
     def of(cls, ids: DataFrame) -> ShiftSet:
         words = ids.groupBy(word_of("shift_log_id")).agg(F.bit_or(bit_of("shift_log_id")).alias("_bits"))
-        return cls(bounded_broadcast(words, WORD_LIMIT), *ids.agg(F.min("shift_log_id"), F.max("shift_log_id")).first())
+        return cls(bounded_broadcast(words, WORD_LIMIT), *ids.agg(F.min("shift_log_id"), F.max("shift_log_id"), F.count("shift_log_id")).first())
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose ``shift_log_id`` is in the set."""
@@ -76,7 +80,7 @@ class StreamStore:
     root: str
 
     def received(self, table: str) -> str:
-        return f"{self.root}/received/{table}"
+        return f"{self.root}/received/table_name={table}"
 
     def version(self, name: str) -> str:
         return f"{self.root}/versions/{name}"
@@ -179,24 +183,21 @@ class FactMaintainer:
         self.maintain = maintain
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._land(batch, batch_id)
-            if self.maintain:
-                self._refresh(batch, batch_id)
-        finally:
-            batch.unpersist()
+        self._land(batch, batch_id)
+        if self.maintain:
+            self._refresh(batch_id)
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        for table in STAGING_LOGS:
-            rows = batch.where(F.col("table_name") == table).select(*SCHEMAS[table].fieldNames())
-            (rows.sortWithinPartitions("shift_log_id").write.mode("overwrite")
-             .parquet(f"{store.received(table)}/batch_id={batch_id}"))
-        touched = batch.select("shift_log_id").where(F.col("shift_log_id").isNotNull()).distinct()
+        parts = ["table_name", "batch_id"]
+        # Replaces the folders of this batch only.  Reading the arrivals is most of the work, so they are read once.
+        (batch.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(*parts, "shift_log_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(f"{store.root}/received"))
+        landed = store.spark.read.schema("shift_log_id long, table_name string, batch_id long").parquet(f"{store.root}/received")
+        touched = landed.where((F.col("batch_id") == batch_id) & F.col("shift_log_id").isNotNull()).select("shift_log_id").distinct()
         touched.write.mode("overwrite").parquet(f"{store.touched}/batch_id={batch_id}")
 
-    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
+    def _refresh(self, batch_id: int) -> None:
         store = self.store
         spark = store.spark
         touched = ShiftSet.of(spark.read.parquet(f"{store.touched}/batch_id={batch_id}"))
@@ -205,16 +206,23 @@ class FactMaintainer:
             rows = store.received_rows(table).where(F.col("batch_id") <= batch_id)
             return touched.rows_of(rows).select(*SCHEMAS[table].fieldNames())
 
-        data = facts.prepare(Staging(*(of_touched(t) for t in STAGING_LOGS)))
+        data = facts.prepare_by_shift(Staging(*(of_touched(t) for t in STAGING_LOGS)), 1 + touched.size // SHIFTS_PER_TASK)
+        logs = (data.shifts, data.stops, data.runs, data.counts)
+        for rows in logs:
+            rows.persist()
         built = {
             "oee": facts.oee_by_shift(data, self.codes),
             "downtime": facts.downtime_fact(data, self.codes, keep_ids=True),
             "scrap": facts.scrap_fact(data, self.codes, keep_ids=True),
         }
         previous_down = store.current("downtime", before=batch_id, among=touched)
-        for name, df in built.items():
-            # Not partitioned, so that a version without rows still has a file with the columns.
-            df.write.mode("overwrite").parquet(f"{store.version(name)}/batch_id={batch_id}")
+        try:
+            for name, df in built.items():
+                # Not partitioned, so that a version without rows still has a file with the columns.
+                df.write.mode("overwrite").parquet(f"{store.version(name)}/batch_id={batch_id}")
+        finally:
+            for rows in logs:
+                rows.unpersist()
         fresh = spark.read.parquet(f"{store.version('downtime')}/batch_id={batch_id}")
         self._update_totals(batch_id, _unplanned_totals(fresh),
                             _unplanned_totals(previous_down))
