@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantmetrics.operators.id_blocks import WORD, WORD_LIMIT, bit_of, word_of
+from plantmetrics.operators.id_blocks import WORD, WORD_LIMIT, bit_of, has_bit, word_of
 from plantmetrics.session import ensure_checkpoint_dir
 from plantmetrics.sources.schemas import LOG_IDS, REQUIRED, SHIFT_TYPES
 from plantmetrics.sources.tables import Staging
@@ -119,18 +119,21 @@ def collapse_few_copies(df: DataFrame, table: str, columns: list[str] | None = N
     """The rows of :func:`collapse_copies`, for loads of large logs in which few rows are copies.
 
     A first job finds the words of 64 neighbouring ids that hold more rows than
-    ids.  Only rows of these words, and rows without an id, are shuffled to
-    collapse them; all others stay where they are.  The log is read three times.
+    ids, a second one the repeated ids among them.  Only rows with these ids, and
+    rows without an id, are shuffled to collapse them; all others stay where they
+    are.  The log is read four times, twice for its ids alone.
     """
     kept = df.select(*columns) if columns else df
     key = LOG_IDS[table]
     ensure_checkpoint_dir(df.sparkSession)
     words = kept.groupBy(word_of(key)).agg(F.count(F.lit(1)).alias("n"), F.bit_count(F.bit_or(bit_of(key))).alias("ids"))
-    repeated = words.where("n > ids").select(WORD, F.lit(True).alias("_again")).checkpoint()
-    if not repeated.limit(WORD_LIMIT + 1).count() <= WORD_LIMIT:
+    crowded = words.where("n > ids").select(WORD).checkpoint()
+    if not crowded.limit(WORD_LIMIT + 1).count() <= WORD_LIMIT:
         return collapse_copies(kept, table)
+    near = kept.select(key, word_of(key)).join(F.broadcast(crowded), WORD, "left_semi")
+    repeated = near.groupBy(key).count().where("count > 1").groupBy(word_of(key)).agg(F.bit_or(bit_of(key)).alias("_again")).checkpoint()
     marked = kept.withColumn(WORD, word_of(key)).join(F.broadcast(repeated), WORD, "left")
-    again = F.col("_again").isNotNull() | F.col(key).isNull()
+    again = F.coalesce(has_bit(F.col("_again"), key), F.col(key).isNull())
     return marked.where(~again).select(*kept.columns).union(collapse_copies(marked.where(again).select(*kept.columns), table))
 
 

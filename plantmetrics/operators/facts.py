@@ -268,13 +268,11 @@ def downtime_fact(data: Admitted, codes: CodeSets, keep_ids: bool = False, also:
     base = shift_base_micros(_joinable(data), codes.machines).select(
         "shift_log_id", "date_key", "machine_code", "shift_type")
     extra = [*(["downtime_event_id", "shift_log_id"] if keep_ids else []), *also]
-    return stops.join(base, "shift_log_id").select(
-        *extra,
-        "date_key", "machine_code", F.col("downtime_reason_code").alias("reason_code"),
-        "shift_type",
-        minutes2(micros_between("start_time", "end_time")).alias("downtime_duration_min"),
-        "is_planned",
-    )
+    # Minutes are formed before the join, so that it moves them instead of two times.
+    timed = stops.select(
+        *dict.fromkeys([*extra, "shift_log_id"]), F.col("downtime_reason_code").alias("reason_code"),
+        minutes2(micros_between("start_time", "end_time")).alias("downtime_duration_min"), "is_planned")
+    return timed.join(base, "shift_log_id").select(*extra, *DOWNTIME_FACT_COLUMNS)
 
 
 SCRAP_FACT_COLUMNS = ["date_key", "machine_code", "product_code", "scrap_reason_code",

@@ -30,6 +30,8 @@ from plantmetrics.session import ensure_checkpoint_dir
 COMMITS = "_commits"
 COMMIT_SCHEMA = ("run_id string, table_name string, row_count long, committed_at timestamp, "
                  "written_in string, table_schema string")
+# About a third smaller than Parquet's usual snappy.
+COMPRESSION = "zstd"
 AREAS = ("staging", "dimensions", "facts")
 
 
@@ -71,7 +73,7 @@ class Warehouse:
         """Write ``df`` as ``table`` of run ``run_id``; returns the rows written (one pass)."""
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         path = self.path(area, run_id, table)
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
         self._schemas[path] = df.schema.json()
         return int(obs.get["rows"])
 
@@ -80,7 +82,7 @@ class Warehouse:
 
         Each of them can be committed, carried over and read as a table of its own, named by :meth:`part`.
         """
-        df.write.mode("errorifexists").partitionBy(by).parquet(self.path(area, run_id, table))
+        df.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(by).parquet(self.path(area, run_id, table))
         schema = df.drop(by).schema.json()
         for value in values:
             self._schemas[self.path(area, run_id, self.part(table, by, value))] = schema
@@ -88,10 +90,10 @@ class Warehouse:
     def write_by(self, area: str, run_id: str, table: str, df: DataFrame, by: str) -> dict[str, int]:
         """Write ``df`` in one folder per value of ``by``; returns the rows of each part by its name.
 
-        Rows are gathered by value first, so that a task doesn't open a small file for every value; a value with very
-        many rows is spread over several tasks.
+        Each task writes the values that it meets, without moving rows first: meant for logs by time, of which a task
+        holds few months.
         """
-        self.write_parts(area, run_id, table, df.hint("rebalance", F.col(by)), by, [])
+        self.write_parts(area, run_id, table, df, by, [])
         self._schemas[self.path(area, run_id, table)] = df.schema.json()
         # Parquet footers hold the counts.
         counts = {self.part(table, by, r[by]): r["count"] for r in self.written(area, run_id, table).groupBy(by).count().collect()}
