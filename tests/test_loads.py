@@ -244,3 +244,11 @@ def test_months_of_shifts_reach_their_rows_without_moving_them(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "SortMergeJoin" not in plan and stops.count() == len(golden.STOPS)
     assert months == {(1, 202602), (2, 202602), (4, 202603), (5, None), (6, 202603), (7, 202603), (8, 202603), (10, 202603)}
+
+
+def test_parts_are_written_where_their_rows_are(spark):
+    wh = Warehouse.scratch(spark, "parts")
+    rows = spark.range(0, 40, 1, 2).withColumn("month", F.lit(202601))
+    assert wh.write_by("staging", "run", "log", rows, "month") == {"log/month=202601": 40}
+    # One file from each of the two tasks: no row was moved to another.
+    assert len(wh.written("staging", "run", "log").inputFiles()) == 2

@@ -76,3 +76,11 @@ def test_pareto_counts_a_stop_once_when_its_shift_is_touched_again(spark, plant)
     once = sorted(map(str, S.current_downtime_pareto(store).collect()))
     arrive(stops=golden.stop_rows()[:4])
     assert once and sorted(map(str, S.current_downtime_pareto(store).collect())) == once
+
+
+def test_rows_placed_by_shift_move_once(spark):
+    staging, codes = golden.staging(spark), facts.code_sets(golden.masters(spark))
+    found = facts.downtime_fact(facts.prepare_by_shift(staging, 3), codes)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(shift_log_id") == 2 and "Exchange hashpartitioning(downtime_event_id" not in plan
+    assert sorted(map(str, found.collect())) == sorted(map(str, facts.downtime_fact(facts.prepare(staging), codes).collect()))
