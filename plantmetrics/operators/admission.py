@@ -90,8 +90,9 @@ def passes_rules(table: str) -> Column:
 
 def broken_rule_names(table: str) -> Column:
     """Array of the names of the row rules a row breaks (empty when it passes)."""
-    tagged = [F.when(b, F.lit(n)) for n, b in row_rules(table)]
-    return F.filter(F.array(*tagged), lambda x: x.isNotNull())
+    # Unlike a filter with a lambda, array_remove runs as generated code.
+    tagged = [F.when(b, F.lit(n)).otherwise(F.lit("")) for n, b in row_rules(table)]
+    return F.array_remove(F.array(*tagged), "")
 
 
 def collapse_copies(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:

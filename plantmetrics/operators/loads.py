@@ -102,19 +102,18 @@ def shift_month() -> Column:
 
 
 def months_by_word(shifts: DataFrame) -> DataFrame:
-    """The ``month`` of each shift id, for :func:`with_month`: per word of 64 neighbouring ids, the months and the ids in each.
+    """The ``month`` of each shift id, for :func:`with_month`: per word of 64 neighbouring ids and month, the bits of its ids.
 
-    Shift ids follow time, so most words lie in one month, and the table is small enough to broadcast.
+    Shift ids follow time, so a word lies in few months, and the table is small enough to broadcast.
     """
-    words = shifts.groupBy(word_of("shift_log_id"), MONTH).agg(F.bit_or(bit_of("shift_log_id")).alias("bits"))
-    return bounded_broadcast(words.groupBy(WORD).agg(F.collect_list(F.struct(MONTH, "bits")).alias("_months")), WORD_LIMIT)
+    words = shifts.groupBy(word_of("shift_log_id"), MONTH).agg(F.bit_or(bit_of("shift_log_id")).alias("_bits"))
+    return bounded_broadcast(words, WORD_LIMIT)
 
 
 def with_month(rows: DataFrame, months: DataFrame) -> DataFrame:
     """``rows`` with the ``month`` of their shift, or null if it has none, without moving them."""
-    mine = F.filter("_months", lambda m: has_bit(m["bits"], "shift_log_id"))
-    found = rows.withColumn(WORD, word_of("shift_log_id")).join(months, WORD, "left")
-    return found.select(*rows.columns, F.get(mine, 0)[MONTH].alias(MONTH))
+    mine = (F.shiftright("shift_log_id", 6) == F.col(WORD)) & has_bit(F.col("_bits"), "shift_log_id")
+    return rows.join(months, mine, "left").select(*rows.columns, MONTH)
 
 
 def _tag(rows: DataFrame, table: str, shifts: DataFrame | None) -> DataFrame:

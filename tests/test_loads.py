@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import golden
 from conftest import sample_dir
 from plantmetrics.operators import facts
-from plantmetrics.operators.admission import collapse_few_copies
+from plantmetrics.operators.admission import broken_rule_names, collapse_few_copies
 from plantmetrics.operators import loads as L
 from plantmetrics.plans import facts as fact_jobs
 from plantmetrics.plans import loads as load_jobs
@@ -252,3 +252,10 @@ def test_parts_are_written_where_their_rows_are(spark):
     assert wh.write_by("staging", "run", "log", rows, "month") == {"log/month=202601": 40}
     # One file from each of the two tasks: no row was moved to another.
     assert len(wh.written("staging", "run", "log").inputFiles()) == 2
+
+
+def test_rows_are_tagged_by_generated_code(spark):
+    staging = golden.staging(spark)
+    months = L.months_by_word(staging.shift_log.select("shift_log_id", L.shift_month().alias(L.MONTH)))
+    tagged = L.with_month(staging.downtime_events.withColumn("broken_rules", broken_rule_names("downtime_events")), months)
+    assert "lambda" not in tagged._jdf.queryExecution().optimizedPlan().toString()
