@@ -191,7 +191,7 @@ def purge_shifts(warehouse: Warehouse, shift_ids: DataFrame) -> str:
             part = warehouse.part(table, MONTH, month)
             if part in earlier:
                 stored = warehouse.read_records(STAGING, [earlier[part]])
-                written[part] = warehouse.write(STAGING, rid, part, stored.join(ids, "shift_log_id", "left_anti"))
+                written[part] = warehouse.write(STAGING, rid, part, stored.join(ids, "shift_log_id", "left_anti").select(*stored.columns))
     warehouse.commit(STAGING, rid, written, carried=[r for part, r in earlier.items() if part not in written])
     return rid
 
@@ -335,6 +335,15 @@ def _outside_calendar(df: DataFrame, start: dt.date, end: dt.date) -> Column:
     return (F.col("date_key") < lo) | (F.col("date_key") > hi)
 
 
+def _repeats(rows: DataFrame, key: list[str]) -> int:
+    """How many ``rows`` there are beyond one per ``key``.
+
+    Distinct hashes prove distinct keys and are smaller to shuffle, so the keys themselves are compared only if some hashes are equal.
+    """
+    n, hashes = rows.agg(F.count(F.lit(1)), F.count_distinct(F.xxhash64(*key))).first()
+    return 0 if n == hashes else rows.agg(F.count(F.lit(1)) - F.count_distinct(*key)).first()[0]
+
+
 def _totals(warehouse: Warehouse, rid: str) -> dict[str, object]:
     d = warehouse.written(FACTS, rid, "downtime").agg(
         F.sum("downtime_duration_min")).first()[0]
@@ -360,18 +369,22 @@ def refresh_facts(warehouse: Warehouse, data: facts.Admitted, codes: facts.CodeS
     grain = ["date_key", "machine_code", "product_code", "shift_type"]
 
     if include_oee:
-        # Materialise the new OEE rows once; checks and the merge read them back.
-        warehouse.write(FACTS, rid, "_oee_source", facts.oee_by_shift(data, codes))
-        source = warehouse.written(FACTS, rid, "_oee_source")
-        bad = source.agg(
-            F.count_if(_outside_calendar(source, start, end)).alias("outside"),
-            (F.count(F.lit(1)) - F.count_distinct(*grain)).alias("repeated")).first()
-        if bad["repeated"]:
-            raise LoadError(f"{bad['repeated']} OEE rows repeat a grain; nothing was published")
-        if bad["outside"]:
-            raise LoadError(f"{bad['outside']} OEE rows are dated outside the calendar")
-        written["oee"] = warehouse.write(
-            FACTS, rid, "oee", with_keys(warehouse, upsert_oee(warehouse.read(FACTS, "oee"), source, now)))
+        source, previous = facts.oee_by_shift(data, codes), warehouse.read(FACTS, "oee")
+        if previous is None and warehouse.latest(DIMENSIONS) is not None:
+            # No merge parts the ratios from the key lookups, and one stage with both is much slower than one after the other.
+            warehouse.write(FACTS, rid, "_oee_source", source)
+            source = warehouse.written(FACTS, rid, "_oee_source")
+        written["oee"] = warehouse.write(FACTS, rid, "oee", with_keys(warehouse, upsert_oee(previous, source, now)))
+        # A published fact repeats no grain, so the merged rows tell whether the new ones do.
+        fact = warehouse.written(FACTS, rid, "oee")
+        if repeated := _repeats(fact, grain):
+            raise LoadError(f"{repeated} OEE rows repeat a grain; nothing was published")
+        outside = fact.where(_outside_calendar(fact, start, end)).count()
+        if outside and previous is not None:
+            # Rows published under a wider calendar stay; only new ones are refused.
+            outside = source.where(_outside_calendar(source, start, end)).count()
+        if outside:
+            raise LoadError(f"{outside} OEE rows are dated outside the calendar")
     elif previous := warehouse.record(FACTS, "oee"):
         carried.append(previous)
 

@@ -254,6 +254,30 @@ def test_parts_are_written_where_their_rows_are(spark):
     assert len(wh.written("staging", "run", "log").inputFiles()) == 2
 
 
+def test_a_refresh_writes_the_oee_rows_once(spark, monkeypatch):
+    written = []
+    write = Warehouse.write
+    monkeypatch.setattr(Warehouse, "write", lambda wh, area, run, table, df: written.append(table) or write(wh, area, run, table, df))
+    wh = Warehouse.scratch(spark, "once")
+    load(spark, wh)
+    load(spark, wh)
+    assert written == ["oee", "downtime", "scrap"] * 2
+
+
+def test_only_new_rows_must_lie_in_a_narrower_calendar(spark):
+    wh = Warehouse.scratch(spark, "calendar")
+    codes = facts.code_sets(golden.masters(spark))
+    whole = golden.staging(spark)
+    L.refresh_facts(wh, facts.prepare(whole), codes, START, END)
+    march = facts.prepare(golden.staging(spark, shifts=[r for r in golden.shift_rows() if r[1] >= dt.date(2026, 3, 1)]))
+    L.refresh_facts(wh, march, codes, dt.date(2026, 3, 1), END)
+    assert len(oee_rows(wh)) == len(golden.EXPECTED_OEE)
+    run = wh.latest(L.FACTS)
+    with pytest.raises(L.LoadError, match="OEE rows are dated outside"):
+        L.refresh_facts(wh, facts.prepare(whole), codes, dt.date(2026, 3, 1), END)
+    assert wh.latest(L.FACTS) == run
+
+
 def test_rows_are_tagged_by_generated_code(spark):
     staging = golden.staging(spark)
     months = L.months_by_word(staging.shift_log.select("shift_log_id", L.shift_month().alias(L.MONTH)))
